@@ -215,3 +215,21 @@ def check_path_segment(value: str, what: str) -> str:
     if "/" in value or value in (".", ".."):
         raise ValueError(f"{what} {value!r} is not a plain path segment")
     return value
+
+
+def export_path(base: str, table: str, start: bytes | str | None) -> str:
+    """``<base>/exported/<table>/<start with : as _>`` after checking both are plain segments."""
+    from cellar.sources.storage import join
+
+    check_path_segment(table, "table")
+    check_path_segment(as_bytes(start).decode("utf-8", "replace"), "start row")
+    return join(base, "exported", table, export_folder_name(start))
+
+
+def save_export(records: DataFrame, base: str, table: str, start: bytes | str | None) -> str:
+    """Write records as a key-value file with empty keys, replacing the folder only on success."""
+    from cellar.sources.sinks import write_key_value_file
+
+    path = export_path(base, table, start)
+    write_key_value_file(records, path)
+    return path
