@@ -95,17 +95,21 @@ def version_counts(cells: DataFrame) -> DataFrame:
 def tied_versions(cells: DataFrame, label: str | None = "table_name") -> DataFrame:
     """Cells whose greatest in-range ts carries two or more distinct values.
 
-    Two aggregates on the same keys: the greatest ts per cell, then the
-    distinct values at that ts. Catalyst plans the join of the two on the
-    same hash partitioning, so it adds no second shuffle of the cells.
+    Two aggregates and one scan: the distinct values of each version
+    ``(cell, ts)`` (deduplicated map-side), then per cell the version with the
+    greatest ts. The second shuffle carries one row per version, not per
+    stored copy.
     """
     keys = [label, *CELL_KEY] if label else list(CELL_KEY)
-    in_range = time_range_cells(cells)
-    top = in_range.groupBy(*keys).agg(F.max("ts").alias("ts"))
-    at_top = in_range.join(top, [*keys, "ts"], "left_semi")
-    grouped = at_top.groupBy(*keys, "ts").agg(F.array_sort(F.collect_set("value")).alias("values"))
-    return grouped.where(F.size("values") >= 2).select(
-        *keys, "ts", F.size("values").cast("bigint").alias("n_values"), "values"
+    per_version = time_range_cells(cells).groupBy(*keys, "ts").agg(
+        F.array_sort(F.collect_set("value")).alias("values")
+    )
+    top = per_version.groupBy(*keys).agg(F.max(F.struct("ts", "values")).alias("_top"))
+    return top.where(F.size("_top.values") >= 2).select(
+        *keys,
+        F.col("_top.ts").alias("ts"),
+        F.size("_top.values").cast("bigint").alias("n_values"),
+        F.col("_top.values").alias("values"),
     )
 
 
