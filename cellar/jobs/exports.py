@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.jobs.context import cells, export_base, materialize, table
+from cellar.jobs.context import cells, export_base, materialize, output, table
 from cellar.operators import attributes, export, sketches
 from cellar.operators.attributes import latest_family_cells
 from cellar.sources import storage
 from cellar.sources.cells import profiles_to_cells
-from cellar.sources.sinks import write_key_value_file
+from cellar.sources.sinks import write_key_value_file, write_key_value_files, write_table
 
 ENTITY_FAMILY = "details_v2"
 EXAMPLE_START, EXAMPLE_STOP = "demo:8:", "demo:9:"
@@ -117,9 +119,10 @@ def export_in_ranges(spark: SparkSession, folder: str, only: int | None = None)
     """The whole ``details_v2`` family as sixteen range exports, one folder per range.
 
     The split keys (fifteen, a bounded list) are computed first; then all
-    records are computed in one job and staged by range, and each range's
-    folder is written from its own slice. ``only`` reruns a single range and
-    replaces only its folder.
+    records are computed in one job and staged as a table partitioned by
+    range, and each range's folder is written from its own partition (pruned,
+    so no range re-reads the others), several ranges at a time. ``only``
+    reruns a single range and replaces only its folder.
     """
     source = cells(spark, folder)
     splits = [bytes(r["split_key"]) for r in export_split_points(spark, folder).orderBy("split_index").collect()]
@@ -127,14 +130,17 @@ def export_in_ranges(spark: SparkSession, folder: str, only: int | None = None)
     indexed = records.withColumn("range_index", range_index(F.col("row_key"), splits))
     if only is not None:
         indexed = indexed.where(F.col("range_index") == only)
-    staged = materialize(indexed)
+    staged_path = output(spark, "export-ranges", f"run-{uuid.uuid4().hex}")
+    write_table(indexed, staged_path, partition_by=["range_index"])
+    staged = spark.read.parquet(staged_path)
     base = storage.join(export_base(spark), "exported", "entity_ranges")
-    for i, start in enumerate(range_starts(splits), start=1):
-        if only is not None and i != only:
-            continue
-        path = storage.join(base, export.export_folder_name(start))
-        write_key_value_file(staged.where(F.col("range_index") == i), path)
-    return staged
+    jobs = [
+        (staged.where(F.col("range_index") == i).select("record"), storage.join(base, export.export_folder_name(start)))
+        for i, start in enumerate(range_starts(splits), start=1)
+        if only is None or i == only
+    ]
+    write_key_value_files(jobs)
+    return staged.select("row_key", "record", "range_index")
 
 
 def assemble_rows(spark: SparkSession, folder: str) -> DataFrame:

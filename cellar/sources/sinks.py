@@ -7,7 +7,8 @@ earlier output in place and readers never see a half-written folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,6 +75,39 @@ def write_key_value_file(records: DataFrame, path: str, record: str = "record")
     return path
 
 
+# Folder writes submitted to Spark at the same time. Each is its own Spark job;
+# running several at once keeps the cluster busy while one job's last tasks
+# or its rename finish.
+CONCURRENT_FOLDER_WRITES = 8
+
+
+def write_key_value_files(
+    jobs: Sequence[tuple[DataFrame, str]],
+    after_each: Callable[[int], None] | None = None,
+    parallelism: int = CONCURRENT_FOLDER_WRITES,
+) -> list[str]:
+    """Write many ``(records, path)`` pairs, each replacing its folder only on success.
+
+    The writes are independent Spark jobs submitted from a small thread pool.
+    ``after_each(i)`` runs once the ``i``-th write has been published (for
+    example to record progress). The first failure is raised after the writes
+    already running have finished; folders written before it stay published.
+    """
+
+    def one(i: int) -> str:
+        records, path = jobs[i]
+        write_key_value_file(records, path)
+        if after_each is not None:
+            after_each(i)
+        return path
+
+    if len(jobs) <= 1 or parallelism <= 1:
+        return [one(i) for i in range(len(jobs))]
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(jobs))) as pool:
+        futures = [pool.submit(one, i) for i in range(len(jobs))]
+        return [f.result() for f in futures]
+
+
 def read_key_value_file(spark: SparkSession, path: str) -> DataFrame:
     """Read back a key-value export as ``(key, record)`` strings."""
     rdd = spark.sparkContext.sequenceFile(path, TEXT_CLASS, TEXT_CLASS)
