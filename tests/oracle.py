@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 TABLES = [
     "entity_cells", "activity_cells", "document_cells", "profiles", "put_log", "task_requests",
@@ -33,6 +34,8 @@ def norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("t", v)
+    if isinstance(v, Row):
+        return ("d", tuple(sorted((k, norm(x)) for k, x in v.asDict().items())))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
     if isinstance(v, dict):
