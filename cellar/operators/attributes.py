@@ -160,26 +160,30 @@ def _attribute_at(entries: Column, i: Column) -> Column:
 def group_entries(entries: Column) -> Column:
     """Fold sorted entries into ``array<struct<name, vals>>``, one per attribute.
 
-    Linear in the row's width: the start index of each attribute's run is
-    found with one ``filter`` over positions, and each run is cut out with
-    ``slice``. (A filter per attribute would be quadratic for rows with many
-    attributes.)
+    Linear in the row's width: one ``filter`` over positions finds where each
+    attribute's run starts, another where it ends, and ``zip_with`` cuts every
+    run out with ``slice``. The lambda over runs reads only ``entries`` and
+    its own arguments, so nothing row-sized is recomputed per attribute.
+    ``entries`` must be a column holding at least one entry.
     """
     n = F.size(entries)
+    positions = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
     starts = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        positions,
         lambda i: (i == 1) | (_attribute_at(entries, i) != _attribute_at(entries, F.greatest(i - 1, F.lit(1)))),
     )
-
-    def run(s: Column, k: Column) -> Column:
-        stop = F.coalesce(F.try_element_at(starts, k + 2), n + 1)
-        piece = F.slice(entries, s, stop - s)
-        return F.struct(
+    ends = F.filter(
+        positions,
+        lambda i: (i == n) | (_attribute_at(entries, i) != _attribute_at(entries, F.least(i + 1, n))),
+    )
+    return F.zip_with(
+        starts,
+        ends,
+        lambda s, e: F.struct(
             F.element_at(entries, s)["attribute"].alias("name"),
-            F.transform(piece, lambda e: e["value_text"]).alias("vals"),
-        )
-
-    return F.transform(starts, run)
+            F.transform(F.slice(entries, s, e - s + 1), lambda x: x["value_text"]).alias("vals"),
+        ),
+    )
 
 
 def ordered_attributes(latest: DataFrame) -> DataFrame:

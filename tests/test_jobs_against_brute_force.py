@@ -103,3 +103,19 @@ def test_wide_view_and_latest_value(spark, folder):
             q = c.encode()
             assert got[k][c] == (brute.text(row[q][1]) if q in row else None)
         assert got[k]["n_other"] == len([q for q in row if q not in (b"id", b"name", b"email", b"segment", b"phone")])
+
+
+def test_export_of_a_row_with_thousands_of_attributes(spark):
+    from cellar.sources.cells import CELL_SCHEMA
+
+    # Made-up wide row: thousands of distinct attributes, some with several
+    # values, plus a narrow row beside it.
+    rows = [(b"demo:8:w", "details_v2", b"id", 1, b"1"), (b"demo:8:n", "details_v2", b"id", 1, b"2")]
+    for i in range(3000):
+        rows.append((b"demo:8:w", "details_v2", f"a{i}".encode(), 1, f"v{i}".encode()))
+        if i % 7 == 0:
+            rows.append((b"demo:8:w", "details_v2", f"a{i}:x".encode(), 2, b'q"'))
+    cells = spark.createDataFrame(rows, CELL_SCHEMA)
+    for fmt in ("csv", "json"):
+        got = _records(export.export_records(cells, "details_v2", "", "", fmt))
+        assert got == brute.export(rows, "details_v2", fmt=fmt)
