@@ -7,7 +7,7 @@ is partitioned by family), so a job reads only the slice it needs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +57,32 @@ def default_scan(
     return out
 
 
+# Most row keys turned into a pushed ``IN`` filter by ``cells_of_rows``.
+PUSHED_KEYS_LIMIT = 10_000
+
+
+def rows_filter(keys: DataFrame, limit: int = PUSHED_KEYS_LIMIT) -> Callable[[DataFrame], DataFrame]:
+    """A function keeping the cells of the rows whose ``row_key`` appears in ``keys``.
+
+    When ``keys`` holds at most ``limit`` distinct keys (counted first), they
+    become an ``IN`` filter that reaches the Parquet reader, so row groups
+    whose key statistics exclude every key are skipped and a stored table
+    sorted by key is read only where those rows live. Beyond the limit the
+    rows come from a semi-join, which shuffles instead of collecting. The
+    keys are computed once here, so one filter can serve several tables.
+    """
+    distinct = keys.select("row_key").distinct()
+    if distinct.limit(limit + 1).count() <= limit:
+        wanted = [bytes(r["row_key"]) for r in distinct.collect()]
+        return lambda cells: cells.where(F.col("row_key").isin(wanted))
+    return lambda cells: cells.join(distinct, "row_key", "left_semi")
+
+
+def cells_of_rows(cells: DataFrame, keys: DataFrame, limit: int = PUSHED_KEYS_LIMIT) -> DataFrame:
+    """Cells of the rows whose ``row_key`` appears in ``keys`` (see ``rows_filter``)."""
+    return rows_filter(keys, limit)(cells)
+
+
 def locate_projection(cells: DataFrame, family: str, search: bytes | str, name: bytes | str = b"name") -> DataFrame:
     """The cells a locate looks at: the ``name`` column and the search column of a family.
 

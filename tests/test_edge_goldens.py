@@ -152,3 +152,15 @@ def test_no_python_in_plans(edge):
     plan = plan_text(export.export_records(edge, "details_v2", "demo:8:", "demo:9:", "csv"))
     for udf_operator in ("BatchEvalPython", "ArrowEvalPython", "InPandas", "PythonUDF"):
         assert udf_operator not in plan
+
+
+def test_cells_of_rows_same_by_key_filter_and_by_join(spark, edge):
+    from conftest import B, EDGE_ROWS
+    from cellar.operators.scan import cells_of_rows
+
+    keys = spark.createDataFrame([(B("demo:8:a"),), (B("demo:8:a"),), (B("été:1"),), (B("nope"),)], "row_key binary")
+    want = sorted(tuple(r) for r in EDGE_ROWS if r[0] in (B("demo:8:a"), B("été:1")))
+    by_filter = sorted(tuple(r) for r in cells_of_rows(edge, keys).collect())
+    by_join = sorted(tuple(r) for r in cells_of_rows(edge, keys, limit=1).collect())
+    assert by_filter == by_join == [(bytes(k), f, bytes(q), t, bytes(v)) for k, f, q, t, v in want]
+    assert cells_of_rows(edge, keys.limit(0)).count() == 0
