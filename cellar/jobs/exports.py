@@ -91,6 +91,15 @@ def export_time_window_csv(spark: SparkSession, folder: str) -> DataFrame:
     return records
 
 
+def export_changed_rows_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows changed in June 2025, exported whole as csv records to ``exported/entity/changed_<window>``."""
+    lo, hi = JUNE_2025
+    records = materialize(export.changed_row_records(cells(spark, folder), ENTITY_FAMILY, lo, hi, "csv"))
+    path = storage.join(export_base(spark), "exported", "entity", f"changed_{lo}_{hi}")
+    write_key_value_file(records, path)
+    return records
+
+
 def profile_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Profiles of the example range exported as csv records through their cells."""
     profile_cells = profiles_to_cells(table(spark, folder, "profiles"))
@@ -102,19 +111,6 @@ def export_split_points(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.table_split_points(cells(spark, folder), 16)
 
 
-def range_index(key: F.Column, splits: list[bytes]) -> F.Column:
-    """1-based index of the range ``[split k-1, split k)`` holding ``key``."""
-    idx = F.lit(1)
-    for s in splits:
-        idx = idx + F.when(key >= F.lit(s), 1).otherwise(0)
-    return idx.cast("int")
-
-
-def range_starts(splits: list[bytes]) -> list[bytes]:
-    """Start key of each range: empty (open) for the first, then each split."""
-    return [b"", *splits]
-
-
 def export_in_ranges(spark: SparkSession, folder: str, only: int | None = None) -> DataFrame:
     """The whole ``details_v2`` family as sixteen range exports, one folder per range.
 
@@ -127,7 +123,7 @@ def export_in_ranges(spark: SparkSession, folder: str, only: int | None = None)
     source = cells(spark, folder)
     splits = [bytes(r["split_key"]) for r in export_split_points(spark, folder).orderBy("split_index").collect()]
     records = export.export_records(source, ENTITY_FAMILY, "", "", "csv")
-    indexed = records.withColumn("range_index", range_index(F.col("row_key"), splits))
+    indexed = records.withColumn("range_index", sketches.range_index(F.col("row_key"), splits))
     if only is not None:
         indexed = indexed.where(F.col("range_index") == only)
     staged_path = output(spark, "export-ranges", f"run-{uuid.uuid4().hex}")
@@ -136,13 +132,19 @@ def export_in_ranges(spark: SparkSession, folder: str, only: int | None = None)
     base = storage.join(export_base(spark), "exported", "entity_ranges")
     jobs = [
         (staged.where(F.col("range_index") == i).select("record"), storage.join(base, export.export_folder_name(start)))
-        for i, start in enumerate(range_starts(splits), start=1)
+        for i, start in enumerate(sketches.range_starts(splits), start=1)
         if only is None or i == only
     ]
     write_key_value_files(jobs)
     return staged.select("row_key", "record", "range_index")
 
 
+def count_rows_in_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible ``details_v2`` rows in each of the sixteen export ranges, counted in one job."""
+    splits = [bytes(r["split_key"]) for r in export_split_points(spark, folder).orderBy("split_index").collect()]
+    return sketches.row_counts_in_ranges(cells(spark, folder), ENTITY_FAMILY, splits)
+
+
 def assemble_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``details_v2`` row's latest cells as one sorted list."""
     return attributes.assemble_rows(latest_family_cells(cells(spark, folder), ENTITY_FAMILY))

@@ -103,6 +103,28 @@ def export_records(
     return rows.select("row_key", render(F.col("attrs")).alias("record"))
 
 
+def changed_row_records(
+    cells: DataFrame,
+    family: str,
+    lo: int,
+    hi: int,
+    fmt: str = "csv",
+) -> DataFrame:
+    """Records of the rows with a version of ``family`` written in ``[lo, hi)``, from their full state.
+
+    The incremental export: the window only picks the rows; each picked row is
+    exported from all its visible versions, exactly as a full export would
+    write it. The changed keys reach the scan as a pushed key filter when few,
+    else as a semi-join on ``row_key`` (see ``operators.scan.rows_filter``).
+    """
+    from cellar.functions.versions import in_time_range
+    from cellar.operators.scan import rows_filter, select_family
+
+    check_format(fmt)
+    changed = select_family(cells, family).where(in_time_range("ts", lo, hi)).select("row_key")
+    return export_records(rows_filter(changed)(cells), family, "", "", fmt)
+
+
 def valid_json_records(
     cells: DataFrame,
     family: str,

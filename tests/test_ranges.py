@@ -45,3 +45,18 @@ def test_ranges_partition_the_full_export(spark, data_dir):
     after = _stamps(base, names)
     changed = {n for n in names if before[n] != after[n]}
     assert len(changed) == 1 and "ALL" not in changed
+
+
+def test_range_counts_add_up_to_the_whole_count(spark, data_dir):
+    from cellar.operators import audit
+    from cellar.sources.tables import cell_table
+
+    folder = os.path.join(data_dir, "sf0.01")
+    got = sorted(tuple(r) for r in exports.count_rows_in_ranges(spark, folder).collect())
+    assert [r[0] for r in got] == list(range(1, 17))
+    cells = cell_table(spark, folder, "entity")
+    total = audit.count_rows(cells, "details_v2").collect()[0][0]
+    assert sum(r[3] for r in got) == total
+    for i, start, stop, n in got:
+        assert (i == 1) == (bytes(start) == b"") and (i == 16) == (bytes(stop) == b"")
+        assert n == audit.count_rows(cells, "details_v2", bytes(start), bytes(stop)).collect()[0][0]
