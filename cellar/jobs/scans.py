@@ -8,8 +8,9 @@ from cellar.jobs.context import cells, output, table
 from cellar.operators import scan, versions
 from cellar.operators.merge import merge_at_coordinates
 from cellar.operators.attributes import decode_cells as decode_cell_text
-from cellar.sources.cells import CELL_COLUMNS, profiles_to_cells as wide_profiles_to_cells
-from cellar.sources.sinks import write_table
+from cellar.sources.cells import profiles_to_cells as wide_profiles_to_cells
+from cellar.sources.cells import read_cells
+from cellar.sources.sinks import write_cell_table
 
 # Key and time ranges used by the jobs below (milliseconds since 1970 UTC).
 MARCH_2025 = (1740787200000, 1743465600000)
@@ -66,17 +67,16 @@ def profiles_to_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The wide profiles as entity cells, stored as a table partitioned by family."""
     out = wide_profiles_to_cells(table(spark, folder, "profiles"))
     path = output(spark, "tables", "profile_cells")
-    write_table(out, path, partition_by=["family"], sort_within=["row_key"])
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    write_cell_table(out, path)
+    return read_cells(spark, path)
 
 
 def compact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The entity table compacted to its latest versions, stored by family in key order."""
     compacted = versions.compact(cells(spark, folder))
     path = output(spark, "tables", "entity_compacted")
-    laid_out = compacted.repartitionByRange("family", "row_key")
-    write_table(laid_out, path, partition_by=["family"], sort_within=["row_key"])
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    write_cell_table(compacted, path)
+    return read_cells(spark, path)
 
 
 def load_profiles_into_entity(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,5 +84,5 @@ def load_profiles_into_entity(spark: SparkSession, folder: str) -> DataFrame:
     incoming = wide_profiles_to_cells(table(spark, folder, "profiles"))
     merged = merge_at_coordinates(cells(spark, folder), incoming)
     path = output(spark, "tables", "entity_with_profiles")
-    write_table(merged, path)
-    return spark.read.parquet(path).select(*CELL_COLUMNS)
+    write_cell_table(merged, path)
+    return read_cells(spark, path)

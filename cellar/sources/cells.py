@@ -61,8 +61,15 @@ def read_cells(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
 
     Only the file footers are consulted for the check; rows are read when a
     later action runs, with whatever filters and projections it pushes down.
+    A table stored in one folder per family (``family=<name>``) is read too:
+    its partition column is put back in place and always read as text, so
+    family folders are pruned by ``PartitionFilters``.
     """
     df = spark.read.format(fmt).load(path)
+    if sorted(df.columns) == sorted(CELL_COLUMNS):
+        if dict(df.dtypes)["family"] != "string":
+            df = spark.read.format(fmt).schema(CELL_SCHEMA).load(path)
+        df = df.select(*CELL_COLUMNS)
     return checked_cells(df)
 
 

@@ -46,6 +46,25 @@ def write_table(
     return path
 
 
+# Order of a stored cell table: by family folder, then row key; qualifier and
+# ts only break ties so that one hot row can span several range partitions.
+CELL_LAYOUT = ("family", "row_key", "qualifier", "ts")
+
+
+def write_cell_table(cells: DataFrame, path: str) -> str:
+    """Store cells so that family and key-range scans prune: the read layout of every table version.
+
+    Cells are range-partitioned on ``(family, row_key, qualifier, ts)``, written
+    in one folder per family and sorted by key within each file, so Parquet
+    min/max statistics of ``row_key`` stay tight and a key range reads few
+    row groups. Because qualifier and ts are part of the range key, a row
+    holding a large share of all cells is split over several tasks instead of
+    one.
+    """
+    laid_out = cells.repartitionByRange(*CELL_LAYOUT)
+    return write_table(laid_out, path, partition_by=["family"], sort_within=CELL_LAYOUT[1:])
+
+
 def write_findings(findings: DataFrame, path: str) -> str:
     """Write locate findings ``(row_key, constant_value)`` as a Parquet table."""
     return write_table(findings, path)

@@ -88,3 +88,35 @@ def test_publish_once_is_idempotent(spark, edge, base):
     assert append_batch(edge, log, 0) is False
     assert spark.read.parquet(log).count() == edge.count()
     assert storage.list_names(spark, log) == ["batch=0"]
+
+
+def test_cell_table_layout_round_trips_and_spreads_a_hot_row(spark, edge):
+    from pyspark.sql import functions as F
+
+    from cellar.sources.cells import CELL_SCHEMA, read_cells
+    from cellar.sources.sinks import write_cell_table
+
+    # Made-up hot row: many versions of a few qualifiers, in a family whose
+    # name looks like a number.
+    hot = spark.range(4000).select(
+        F.lit(b"demo:8:1").alias("row_key"),
+        F.lit("7").alias("family"),
+        F.encode(F.concat(F.lit("q"), (F.col("id") % 5).cast("string")), "UTF-8").alias("qualifier"),
+        F.col("id").alias("ts"),
+        F.encode(F.col("id").cast("string"), "UTF-8").alias("value"),
+    )
+    cells = edge.unionByName(spark.createDataFrame(hot.collect(), CELL_SCHEMA))
+    path = os.path.join(tempfile.mkdtemp(prefix="layout-", dir="/tmp"), "cells")
+    # Tiny partitions would be merged by adaptive execution; at real sizes they are not.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_cell_table(cells.repartition(8), path)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = read_cells(spark, path)
+    assert back.columns == list(CELL_SCHEMA.names)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, cells.collect()))
+    hot_files = back.where(F.col("family") == "7").select(F.input_file_name()).distinct().count()
+    assert hot_files > 1
+    plan = back.where(F.col("family") == "details_v2")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(family" in plan
