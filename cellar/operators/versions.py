@@ -73,10 +73,30 @@ def superseded_versions(cells: DataFrame) -> DataFrame:
     joined = counted.join(latest, list(CELL_KEY))
     is_latest = (F.col("ts") == F.col("_latest.ts")) & (F.col("value") == F.col("_latest.value"))
     hidden = F.when(is_latest, F.col("_copies") - 1).otherwise(F.col("_copies"))
-    repeated = joined.select(*CELL_COLUMNS, hidden.cast("int").alias("_n")).where(F.col("_n") > 0)
-    return repeated.select(
-        F.explode(F.array_repeat(F.struct(*CELL_COLUMNS), F.col("_n"))).alias("_c")
-    ).select(*(F.col(f"_c.{c}").alias(c) for c in CELL_COLUMNS))
+    repeated = joined.select(*CELL_COLUMNS, hidden.alias("_n")).where(F.col("_n") > 0)
+    return expand_copies(repeated, "_n").select(*CELL_COLUMNS)
+
+
+# Copies made from one generated array in ``expand_copies``.
+COPIES_PER_CHUNK = 1024
+
+
+def expand_copies(rows: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
+    """Each row repeated ``count`` times, in bounded memory however large the count.
+
+    A row stored a billion times must not become one billion-element array:
+    the count is first cut into chunks of at most ``chunk`` copies (one small
+    row per chunk), and each chunk is then exploded into its copies. No
+    generated array holds more than ``count / chunk`` numbers or ``chunk``
+    rows. ``count`` is dropped from the result.
+    """
+    n = F.col(count).cast("bigint")
+    chunk_ids = F.sequence(F.lit(0).cast("bigint"), F.floor((n - 1) / F.lit(chunk)).cast("bigint"))
+    others = [c for c in rows.columns if c != count]
+    per_chunk = rows.select(*others, n.alias("_total"), F.explode(chunk_ids).alias("_chunk"))
+    size = F.least(F.lit(chunk).cast("bigint"), F.col("_total") - F.col("_chunk") * F.lit(chunk)).cast("int")
+    copies = per_chunk.select(*others, F.explode(F.array_repeat(F.lit(True), size)).alias("_copy"))
+    return copies.select(*others)
 
 
 def version_counts(cells: DataFrame) -> DataFrame:

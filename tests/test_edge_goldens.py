@@ -164,3 +164,12 @@ def test_cells_of_rows_same_by_key_filter_and_by_join(spark, edge):
     by_join = sorted(tuple(r) for r in cells_of_rows(edge, keys, limit=1).collect())
     assert by_filter == by_join == [(bytes(k), f, bytes(q), t, bytes(v)) for k, f, q, t, v in want]
     assert cells_of_rows(edge, keys.limit(0)).count() == 0
+
+
+def test_expand_copies_repeats_each_row_exactly(spark):
+    from cellar.operators.versions import expand_copies
+
+    rows = spark.createDataFrame([("a", 1), ("b", 5), ("c", 2500), ("d", 2048)], "k string, n bigint")
+    got = {r["k"]: r["c"] for r in expand_copies(rows, "n", chunk=1024).groupBy("k").count().withColumnRenamed("count", "c").collect()}
+    assert got == {"a": 1, "b": 5, "c": 2500, "d": 2048}
+    assert expand_copies(rows, "n").columns == ["k"]
