@@ -42,11 +42,12 @@ def append_batch(df: DataFrame, log: str, batch_id: int) -> bool:
 def read_log(spark: SparkSession, log: str, schema: str) -> DataFrame:
     """All published batches as one DataFrame with a ``batch`` column (empty if none).
 
-    ``schema`` is the DDL of the logged rows, without ``batch``.
+    ``schema`` is the DDL of the logged rows, without ``batch``. The log is
+    read as one table partitioned by ``batch``: Spark discovers the batch
+    folders itself (hidden staging folders are skipped), and a filter on
+    ``batch`` prunes folders instead of reading them.
     """
-    names = [n for n in storage.list_names(spark, log) if n.startswith("batch=")]
     full = f"{schema}, batch bigint"
-    if not names:
+    if not storage.exists(spark, log):
         return spark.createDataFrame([], full)
-    paths = [storage.join(log, n) for n in names]
-    return spark.read.schema(full).option("basePath", log).parquet(*paths)
+    return spark.read.schema(full).parquet(log)
