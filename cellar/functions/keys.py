@@ -69,3 +69,21 @@ def key_range_columns(key: Column, start: Column, stop: Column) -> Column:
     equal = (start == stop) & (start != empty)
     general = ((start == empty) | (key >= start)) & ((stop == empty) | (key < stop))
     return F.when(equal, key == start).otherwise(general)
+
+
+KEY_HASH = "_key_hash"
+
+
+def hashed(*keys: str) -> list[Column]:
+    """Grouping columns: a 64-bit hash of ``keys`` first, then the keys themselves.
+
+    The groups are the same (the hash is a function of the keys). It matters
+    for aggregates whose buffers hold bytes, such as the newest
+    ``struct(ts, value)``: Spark runs those as sort-based aggregates, and row
+    keys share long common prefixes (``demo:8:...``), so a sort on the keys
+    compares whole byte strings. With a well-spread 64-bit first key the sort
+    settles almost every comparison on its fixed-size prefix; on ten million
+    cells, version resolution ran about twice as fast. Select the keys after
+    the aggregate to leave the hash out.
+    """
+    return [F.xxhash64(*keys).alias(KEY_HASH), *(F.col(k) for k in keys)]

@@ -81,7 +81,7 @@ def attribute_values(latest: DataFrame) -> DataFrame:
     """One row per (row_key, attribute): decoded values in raw qualifier order."""
     entries = with_attribute(latest)
     grouped = entries.groupBy("row_key", "attribute").agg(
-        F.array_sort(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e")
+        F.sort_array(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e")
     )
     return grouped.select("row_key", "attribute", F.transform("_e", lambda e: e["value_text"]).alias("vals"))
 
@@ -111,14 +111,14 @@ def attribute_inventory(latest: DataFrame) -> DataFrame:
 def rows_with_attribute(latest: DataFrame, attribute: str = ID) -> DataFrame:
     """Rows that pass the export gate, with that attribute's values in qualifier order."""
     entries = with_attribute(latest).where(F.col("attribute") == F.lit(attribute))
-    grouped = entries.groupBy("row_key").agg(F.array_sort(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e"))
+    grouped = entries.groupBy("row_key").agg(F.sort_array(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e"))
     return grouped.select("row_key", F.transform("_e", lambda e: e["value_text"]).alias("id_values"))
 
 
 def assemble_rows(latest: DataFrame) -> DataFrame:
     """Each row's latest cells as one list of (qualifier, value), in qualifier byte order."""
     grouped = latest.groupBy("row_key").agg(
-        F.array_sort(F.collect_list(F.struct("qualifier", "value"))).alias("cells")
+        F.sort_array(F.collect_list(F.struct("qualifier", "value"))).alias("cells")
     )
     return grouped.select("row_key", "cells", F.size("cells").cast("bigint").alias("n_cells"))
 
@@ -150,7 +150,7 @@ def row_entries(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.collect_list("_e").alias("_entries"),
         F.bool_or(F.col("attribute") == F.lit(ID)).alias("has_id"),
     )
-    return grouped.select(*by, "row_key", F.array_sort("_entries").alias("entries"), "has_id")
+    return grouped.select(*by, "row_key", F.sort_array("_entries").alias("entries"), "has_id")
 
 
 def _attribute_at(entries: Column, i: Column) -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellar.functions.keys import as_bytes
+from cellar.functions.keys import as_bytes, hashed
 from cellar.functions.text import decode
 from cellar.functions.versions import MAX_TS, MIN_TS, in_time_range, newest
 from cellar.operators.scan import default_scan, keep_qualifiers, prefix_cells, select_family, time_range_cells
@@ -57,7 +57,7 @@ def locate_missing(cells: DataFrame, family: str, search: bytes | str, constant:
     ``email:work`` is not ``email``.
     """
     seen = keep_qualifiers(time_range_cells(select_family(cells, family)), [NAME, search])
-    per_row = seen.groupBy("row_key").agg(
+    per_row = seen.groupBy(*hashed("row_key")).agg(
         _has(NAME).alias("_has_name"),
         _has(search).alias("_has_search"),
         _latest_of(NAME).alias("_name"),
@@ -80,7 +80,7 @@ def find_missing(
     ``constant`` column, or null when the row lacks it.
     """
     scanned = time_range_cells(prefix_cells(select_family(cells, family), prefix))
-    per_row = scanned.groupBy("row_key").agg(_has(search).alias("_has_search"), _latest_of(constant).alias("_c"))
+    per_row = scanned.groupBy(*hashed("row_key")).agg(_has(search).alias("_has_search"), _latest_of(constant).alias("_c"))
     found = per_row.where(~F.col("_has_search"))
     return found.select(decode("row_key").alias("row_key"), decode(F.col("_c.value")).alias("constant_value"))
 
@@ -95,7 +95,7 @@ def rows_missing_column(cells: DataFrame, family: str, qualifier: bytes | str) -
 
 def latest_column_value(cells: DataFrame, family: str, qualifier: bytes | str) -> DataFrame:
     """Per row of ``family``: the latest value and ts of one column, null where absent."""
-    per_row = time_range_cells(select_family(cells, family)).groupBy("row_key").agg(_latest_of(qualifier).alias("_c"))
+    per_row = time_range_cells(select_family(cells, family)).groupBy(*hashed("row_key")).agg(_latest_of(qualifier).alias("_c"))
     return per_row.select("row_key", decode(F.col("_c.value")).alias("value"), F.col("_c.ts").alias("ts"))
 
 
@@ -207,7 +207,7 @@ def wide_view(cells: DataFrame, family: str, columns: Sequence[str]) -> DataFram
     row; no pivot, so the column set is fixed by the caller, not by the data.
     """
     chosen = [as_bytes(c) for c in columns]
-    per_row = time_range_cells(select_family(cells, family)).groupBy("row_key").agg(
+    per_row = time_range_cells(select_family(cells, family)).groupBy(*hashed("row_key")).agg(
         *(_latest_of(c).alias(f"_c{i}") for i, c in enumerate(columns)),
         F.count_distinct(F.when(~F.col("qualifier").isin(*chosen), F.col("qualifier"))).alias("n_other"),
     )
@@ -237,7 +237,7 @@ def family_migration_diff(
         for c in columns:
             wanted = in_fam & (F.col("qualifier") == F.lit(as_bytes(c)))
             aggs.append(F.max(F.when(wanted, F.struct("ts", "value"))).alias(f"_{c}_{tag}"))
-    per_row = both.groupBy("row_key").agg(*aggs)
+    per_row = both.groupBy(*hashed("row_key")).agg(*aggs)
     decoded = per_row.select(
         "row_key",
         "in_v1",

@@ -197,7 +197,7 @@ def reference_order_records(
     latest = latest_family_cells(cells, family, start, stop)
     entries = with_attribute(latest)
     per_attr = entries.groupBy("row_key", "attribute").agg(
-        F.array_sort(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e"),
+        F.sort_array(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e"),
         F.min("qualifier").alias("_first"),
     )
     per_attr = per_attr.select(
@@ -222,7 +222,7 @@ def reference_order_records(
             a["vals"].alias("vals"),
         ),
     )
-    ordered = F.transform(F.array_sort(keyed), lambda a: F.struct(a["name"].alias("name"), a["vals"].alias("vals")))
+    ordered = F.transform(F.sort_array(keyed), lambda a: F.struct(a["name"].alias("name"), a["vals"].alias("vals")))
     return rows.select("row_key", render(ordered).alias("record"))
 
 

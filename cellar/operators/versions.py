@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellar.functions.keys import KEY_HASH, hashed
 from cellar.functions.text import is_valid_text
 from cellar.functions.versions import MAX_TS, MIN_TS, in_time_range, newest
 from cellar.operators.scan import time_range_cells
@@ -29,7 +30,7 @@ def latest_versions(cells: DataFrame, keys: Sequence[str] = CELL_KEY) -> DataFra
     ``keys`` defaults to the full cell coordinate; pass ``("row_key",
     "qualifier")`` when the input is already one family.
     """
-    resolved = cells.groupBy(*keys).agg(newest().alias("_latest"))
+    resolved = cells.groupBy(*hashed(*keys)).agg(newest().alias("_latest"))
     return resolved.select(*keys, F.col("_latest.ts").alias("ts"), F.col("_latest.value").alias("value"))
 
 
@@ -69,8 +70,9 @@ def superseded_versions(cells: DataFrame) -> DataFrame:
     """
     in_range = time_range_cells(cells)
     counted = in_range.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    latest = counted.groupBy(*CELL_KEY).agg(newest().alias("_latest"))
-    joined = counted.join(latest, list(CELL_KEY))
+    counted = counted.select(*hashed(*CELL_KEY), "ts", "value", "_copies")
+    latest = counted.groupBy(KEY_HASH, *CELL_KEY).agg(newest().alias("_latest"))
+    joined = counted.join(latest, [KEY_HASH, *CELL_KEY])
     is_latest = (F.col("ts") == F.col("_latest.ts")) & (F.col("value") == F.col("_latest.value"))
     hidden = F.when(is_latest, F.col("_copies") - 1).otherwise(F.col("_copies"))
     repeated = joined.select(*CELL_COLUMNS, hidden.alias("_n")).where(F.col("_n") > 0)
@@ -122,9 +124,9 @@ def tied_versions(cells: DataFrame, label: str | None = "table_name") -> DataFra
     """
     keys = [label, *CELL_KEY] if label else list(CELL_KEY)
     per_version = time_range_cells(cells).groupBy(*keys, "ts").agg(
-        F.array_sort(F.collect_set("value")).alias("values")
+        F.sort_array(F.collect_set("value")).alias("values")
     )
-    top = per_version.groupBy(*keys).agg(F.max(F.struct("ts", "values")).alias("_top"))
+    top = per_version.groupBy(*hashed(*keys)).agg(F.max(F.struct("ts", "values")).alias("_top"))
     return top.where(F.size("_top.values") >= 2).select(
         *keys,
         F.col("_top.ts").alias("ts"),
