@@ -66,6 +66,7 @@ def test_export_shuffles_twice(stored):
 
 def test_request_jobs_skip_tables_no_request_names(spark, folder):
     t0 = dt.datetime(2025, 1, 1)
+    # Made-up request log naming only the entity table.
     reqs = spark.createDataFrame(
         [(1, t0, ["counter", "entity", "details_v2", "demo:8:", "demo:9:"]), (2, t0, ["counter", "entity", "audit", "", ""])],
         "request_id bigint, submitted_at timestamp, argv array<string>",

@@ -10,8 +10,9 @@ from cellar import jobs
 from cellar.operators.attributes import decode_cells
 from cellar.sources.cells import CELL_SCHEMA
 
-# Bytes around every boundary of the UTF-8 encoding: ASCII, continuation bytes,
-# overlong and surrogate leads, the last valid lead and bytes never valid.
+# Made-up, deliberately malformed input: bytes around every boundary of the UTF-8
+# encoding (ASCII, continuation bytes, overlong and surrogate leads, the last valid
+# lead and bytes never valid), mixed into generated byte strings.
 EDGE_BYTES = [0x00, 0x22, 0x3A, 0x41, 0x7F, 0x80, 0x8F, 0x90, 0x9F, 0xA0, 0xBF, 0xC0, 0xC1, 0xC2,
               0xC3, 0xA9, 0xDF, 0xE0, 0xE2, 0x82, 0xAC, 0xED, 0xEE, 0xEF, 0xF0, 0xF1, 0xF4, 0xF5, 0xFF]
 
