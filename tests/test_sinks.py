@@ -120,3 +120,22 @@ def test_cell_table_layout_round_trips_and_spreads_a_hot_row(spark, edge):
     assert hot_files > 1
     plan = back.where(F.col("family") == "details_v2")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(family" in plan
+
+
+def test_concurrent_folder_writes_keep_siblings_when_one_fails(spark, base):
+    from pyspark.sql import functions as F
+
+    from cellar.sources.sinks import write_key_value_files
+
+    good = spark.createDataFrame([("a",), ("b",)], "record string")
+    paths = [os.path.join(base, "exported", "t", name) for name in ("one", "two", "three")]
+    write_key_value_file(spark.createDataFrame([("old",)], "record string"), paths[1])
+    failing = good.select(F.when(F.col("record") == "b", F.raise_error(F.lit("write failed on purpose"))).otherwise(F.col("record")).alias("record"))
+    done = []
+    with pytest.raises(Exception):
+        write_key_value_files([(good, paths[0]), (failing, paths[1]), (good, paths[2])], after_each=done.append)
+    assert sorted(done) == [0, 2]
+    for p in (paths[0], paths[2]):
+        assert sorted(r["record"] for r in read_key_value_file(spark, p).collect()) == ["a", "b"]
+    assert [r["record"] for r in read_key_value_file(spark, paths[1]).collect()] == ["old"]
+    assert not [n for n in os.listdir(os.path.dirname(paths[1])) if n.startswith("_staging-")]
