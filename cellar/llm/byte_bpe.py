@@ -37,7 +37,7 @@ CHUNK_CHARS = 1 << 16
 #: Characters that an alternative of the pattern can look ahead.
 LOOK_AHEAD = 4
 #: Words whose ids a worker keeps, about 200 bytes each; beyond it starts afresh.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 300_000
 
 
 class _Irregular(Exception):
