@@ -20,6 +20,8 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.jobs.context import materialize
+from cellar.llm.batches import parts
 
 #: The split pattern of the GPT-2 family of vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +40,7 @@ CHUNK_CHARS = 1 << 16
 #: Characters that an alternative of the pattern can look ahead.
 LOOK_AHEAD = 4
 #: Words whose ids a worker keeps, about 200 bytes each; beyond it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
 
 
 class _Irregular(Exception):
@@ -141,53 +144,55 @@ def encode(
     text_col: str = "text",
     pattern: str = PATTERN,
     chunk_chars: int = CHUNK_CHARS,
+    decoded: bool = False,
 ) -> DataFrame:
     """``id_col, n_tokens, ids`` for every row of ``docs``; no special tokens.
 
     ``ids`` are little-endian unsigned 32-bit integers. A null or empty text has none.
-    Repeated rows each give their row; other columns are ignored.
+    Repeated rows each give their row; other columns are ignored. With ``decoded`` the ids
+    are decoded again in the same pass, as ``bytes``.
     """
     ranks = Path(ranks_file).read_text(encoding="ascii")
     kind = docs.schema[id_col].dataType
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     is_long = F.coalesce(F.length("text") > chunk_chars, F.lit(False))
 
+    names = ["ids", "bytes"] if decoded else ["ids"]
+    columns = ", ".join(f"{n} binary" for n in names)
+
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_bpe(ranks, pattern)
-        for batch in batches:
-            ids = pa.array([encoder.encode(t.as_py()) for t in batch.column(batch.num_columns - 1)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], names=[*batch.schema.names[:-1], "ids"])
+        for batch in parts(batches):
+            *keys, texts = batch.columns
+            ids = [encoder.encode(t.as_py()) for t in texts]
+            out = [ids, [encoder.decode(i) for i in ids]] if decoded else [ids]
+            yield pa.RecordBatch.from_arrays(
+                [*keys, *(pa.array(x, pa.binary()) for x in out)], names=[*batch.schema.names[:-1], *names]
+            )
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(row: int, parts: list[bytes]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array([row], pa.int64()), pa.array([b"".join(parts)])], names=["row", "ids"])
-
-        row, parts = None, []
-        for batch in batches:
-            for r, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if r != row and parts:
-                    yield out(row, parts)
-                    parts = []
-                row = r
-                parts.append(ids)
-        if parts:
-            yield out(row, parts)
+        pieces = (piece for batch in batches for piece in zip(*(c.to_pylist() for c in batch.columns)))
+        for row, of_row in groupby(pieces, key=itemgetter(0)):
+            whole = [b"".join(x) for x in list(zip(*of_row))[1:]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row], pa.int64()), *(pa.array([x], pa.binary()) for x in whole)], names=["row", *names]
+            )
 
     id_type = kind.simpleString()
-    short = rows.where(~is_long).mapInArrow(encode_texts, f"id {id_type}, ids binary")
+    short = rows.where(~is_long).mapInArrow(encode_texts, f"id {id_type}, {columns}")
     long = materialize(rows.where(is_long).withColumn("row", F.monotonically_increasing_id()))
     joined = (
         _pieces(long.select("row", "text"), chunk_chars, pattern)
-        .mapInArrow(encode_texts, "row long, piece int, ids binary")
+        .mapInArrow(encode_texts, f"row long, piece int, {columns}")
         .repartition("row")
         .sortWithinPartitions("row", "piece")
-        .select("row", "ids")
-        .mapInArrow(join_pieces, "row long, ids binary")
+        .select("row", *names)
+        .mapInArrow(join_pieces, f"row long, {columns}")
         .join(long.select("row", "id"), "row")
-        .select("id", "ids")
+        .select("id", *names)
     )
     return short.unionByName(joined).select(
-        F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"
+        F.col("id").alias(id_col), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), *names
     )
 
 
@@ -199,7 +204,7 @@ def decode(encoded: DataFrame, ranks_file: str, ids_col: str = "ids", out_col: s
 
     def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = byte_bpe(ranks)
-        for batch in batches:
+        for batch in parts(batches):
             ids = (x.as_py() for x in batch.column(at))
             out = pa.array([None if x is None else decoder.decode(x) for x in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, out], names=[*batch.schema.names, out_col])

@@ -41,7 +41,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, docs: DataFrame | None
     """Encode all documents, decode the ids and report digests of both."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     docs = table(spark, folder, "documents") if docs is None else docs
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.encode(docs, ranks, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256")
     )
 

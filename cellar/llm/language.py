@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.jobs.context import materialize
+from cellar.llm.batches import parts
 
 #: Labelled texts that the trigram model is fitted on, chosen by a hash of the id.
 TRAINING_ROWS = 20_000
@@ -105,7 +106,7 @@ def _text_evidence(rows: DataFrame, model: TrigramModel) -> DataFrame:
     """``rows`` without their last column, ``text``, but with its log likelihoods; null for no known language."""
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             out = []
             for text in batch.column(batch.num_columns - 1):
                 grams = trigrams(text.as_py() or "")

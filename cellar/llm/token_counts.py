@@ -22,6 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellar.llm.batches import parts
 from cellar.llm.word_ids import byte_alphabet
 
 #: Added to the last byte of a word.
@@ -127,7 +128,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = word_counts(tokenizer_json)
-        for batch in batches:
+        for batch in parts(batches):
             words = [(t.as_py() or "").split() for t in batch.column(1)]
             n_tokens = [sum([counts[w] for w in ws]) for ws in words]
             yield pa.RecordBatch.from_arrays(

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellar.jobs.context import materialize
+from cellar.llm.batches import parts
 from cellar.llm.restore import SYMBOLS, count_trigrams, is_disguised, log_model, restore
 
 #: Labelled documents that the lexicon is learned from, chosen by a hash of the id.
@@ -109,7 +110,7 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, dtype=np.int64)
-        for batch in batches:
+        for batch in parts(batches):
             texts = "\n".join([t or "" for t in batch.column(0).to_pylist()]).lower()
             for at in range(0, len(texts), COUNTED):
                 total += np.bincount(count_trigrams(texts[at : at + COUNTED]), minlength=SYMBOLS**3)
@@ -202,7 +203,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_c
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         evidence = Evidence(model)
-        for batch in batches:
+        for batch in parts(batches):
             scores = pa.array([evidence.score(t.as_py()) for t in batch.column(at)], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], names=[*batch.schema.names, score_col])
 
