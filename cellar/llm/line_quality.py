@@ -6,8 +6,9 @@ such as menus and notices, are taken out, and a document that is left with too l
 rejected.
 
 Copies of one document must not make its lines look like a notice. Documents are
-therefore counted by a signature, the smallest hash among their lines, which copies and
-near copies share: a line is common when it stands in documents of many signatures.
+therefore counted by a signature, their longest line, which copies and most near copies
+share: a line is common when it stands in documents of many signatures, and when most of
+its documents differ in theirs.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ class LineRules:
     """Limits of the rules.
 
     A line is common in a host from ``min_documents`` different documents on, if they are
-    also at least ``min_share`` of the host's documents.
+    also at least ``min_share`` of the host's different documents.
     """
 
     min_words: int = 20
@@ -103,17 +104,19 @@ def measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> Data
 def common_lines(lines: DataFrame, documents: DataFrame, rules: LineRules) -> DataFrame:
     """``host, h``: lines that stand in too many different documents of a host.
 
-    ``lines`` holds ``host, h, signature`` and ``documents`` ``host, signature``, one row
-    per document. Both are reduced to distinct rows before anything is counted.
+    ``lines`` holds ``host, h, signature``, one row per document and line, and ``documents``
+    ``host, signature``. Rows are summed by signature before anything else is counted.
     """
     of_host = documents.distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    counted = lines.distinct().groupBy("host", "h").agg(F.count("*").alias("documents"))
-    often = counted.where(F.col("documents") >= rules.min_documents)
-    return (
-        often.join(of_host, "host")
-        .where(F.col("documents") >= rules.min_share * F.col("host_documents"))
-        .select("host", "h")
+    counted = (
+        lines.groupBy("host", "h", "signature")
+        .agg(F.count("*").alias("copies"))
+        .groupBy("host", "h")
+        .agg(F.count("*").alias("different"), F.sum("copies").alias("all"))
+        .where((F.col("different") >= rules.min_documents) & (2 * F.col("different") >= F.col("all")))
     )
+    often = F.col("different") >= rules.min_share * F.col("host_documents")
+    return counted.join(of_host, "host").where(often).select("host", "h")
 
 
 def judge_documents(
@@ -132,9 +135,12 @@ def judge_documents(
     words and fails. Rows with a null host share one host. Repeated rows each give a row.
     """
     rows = materialize(measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()))
-    signed = rows.withColumn("signature", F.array_min("lines.h"))
-    lines = signed.select("row", "host", "signature", F.explode("lines").alias("line"))
-    common = common_lines(lines.select("host", "line.h", "signature"), signed.select("host", "signature"), rules)
+    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["n"], x["h"])))["h"]
+    signed = rows.select("host", F.array_distinct("lines.h").alias("hashes"), longest.alias("signature"))
+    lines = rows.select("row", "host", F.explode("lines").alias("line"))
+    common = common_lines(
+        signed.select("host", F.explode("hashes").alias("h"), "signature"), signed.select("host", "signature"), rules
+    )
     taken_out = (
         lines.select("row", "host", "line.h", "line.n")
         .join(common, ["host", "h"])
