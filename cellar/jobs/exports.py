@@ -67,17 +67,12 @@ def export_documents_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_rows_valid_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The example range as real JSON objects, written to ``exported/entity_json/demo_8_``."""
+    """The example range as real JSON objects, written to ``exported/entity/demo_8_``."""
     records = materialize(export.valid_json_records(cells(spark, folder), ENTITY_FAMILY, EXAMPLE_START, EXAMPLE_STOP))
-    write_key_value_file(records, export.export_path(export_base(spark), "entity_json", EXAMPLE_START))
+    write_key_value_file(records, export.export_path(export_base(spark), "entity", EXAMPLE_START))
     return records
 
 
-def export_rows_reference_order(spark: SparkSession, folder: str) -> DataFrame:
-    """The example range as csv records with attributes in the classic hash-table order."""
-    return export.reference_order_records(cells(spark, folder), ENTITY_FAMILY, EXAMPLE_START, EXAMPLE_STOP, "csv")
-
-
 def window_label(lo: int, hi: int) -> str:
     return f"window_{lo}_{hi}"
 

@@ -18,8 +18,7 @@ Two record forms are supported, kept exactly as the classic tool wrote them:
 In both, every ``"`` in names and values becomes ``\\"`` and nothing else is
 escaped, so neither form can be parsed back reliably. ``valid_json_records``
 gives real JSON objects instead. Attributes after ``id`` are sorted by name
-(code-point order); ``reference_order_records`` reproduces the hash-table
-iteration order of the classic tool when byte-identical records are needed.
+(code-point order).
 """
 
 from __future__ import annotations
@@ -135,96 +134,6 @@ def valid_json_records(
     return rows.select("row_key", render_valid_json(F.col("attrs")).alias("record"))
 
 
-# Java's HashMap: 16 buckets to start, doubled whenever the entry count
-# exceeds three quarters of the bucket count.
-HASH_INITIAL_BUCKETS = 16
-HASH_LOAD_FACTOR = 0.75
-
-
-def java_string_hash(text: Column) -> Column:
-    """Java ``String.hashCode`` of a text column, as an unsigned 32-bit BIGINT.
-
-    ``s[0]*31^(n-1) + ... + s[n-1]`` over UTF-16 code units, modulo 2^32. The
-    code units come from the UTF-16BE bytes (four hex digits each), and the
-    fold runs in BIGINT reduced modulo 2^32 at every step so it never
-    overflows. Everything stays in the JVM.
-    """
-    hexed = F.hex(F.encode(text, "UTF-16BE"))
-    units = F.transform(
-        F.sequence(F.lit(0), (F.length(hexed) / 4 - 1).cast("int")),
-        lambda i: F.conv(F.substring(hexed, i * 4 + 1, 4), 16, 10).cast("bigint"),
-    )
-    units = F.when(F.length(hexed) > 0, units).otherwise(F.array().cast("array<bigint>"))
-    return F.aggregate(units, F.lit(0).cast("bigint"), lambda acc, u: F.pmod(acc * 31 + u, F.lit(2**32)))
-
-
-def hash_bucket(h: Column, buckets: Column) -> Column:
-    """Bucket of a hash in a Java HashMap: ``(h ^ (h >>> 16)) & (buckets - 1)``."""
-    spread = h.bitwiseXOR(F.shiftright(h, 16))
-    return spread.bitwiseAND(buckets - 1)
-
-
-def hash_buckets_for(n: Column) -> Column:
-    """Bucket count of a HashMap after ``n`` insertions.
-
-    It starts at 16 (room for 12 entries) and doubles each time the count
-    passes three quarters of the buckets, so it is ``16 * 2**k`` for the
-    smallest ``k >= 0`` with ``n <= 12 * 2**k``.
-    """
-    room = HASH_INITIAL_BUCKETS * HASH_LOAD_FACTOR
-    k = F.greatest(F.lit(0), F.ceil(F.log2(n / F.lit(room))).cast("int"))
-    return (F.lit(HASH_INITIAL_BUCKETS) * F.pow(F.lit(2), k)).cast("bigint")
-
-
-def reference_order_records(
-    cells: DataFrame,
-    family: str,
-    start: bytes | str | None = None,
-    stop: bytes | str | None = None,
-    fmt: str = "csv",
-) -> DataFrame:
-    """Export records with attributes after ``id`` in Java HashMap iteration order.
-
-    The classic tool folds a row into a ``HashMap`` keyed by attribute,
-    inserted in qualifier byte order, and writes ``id`` first, then the map's
-    entries in iteration order: by bucket of the key's ``String.hashCode``,
-    and within a bucket by insertion order. This reproduces that order from
-    the same inputs, assuming no bucket reaches the eight entries at which
-    Java turns it into a tree.
-    """
-    render = RENDERERS[check_format(fmt)]
-    latest = latest_family_cells(cells, family, start, stop)
-    entries = with_attribute(latest)
-    per_attr = entries.groupBy("row_key", "attribute").agg(
-        F.sort_array(F.collect_list(F.struct("qualifier", "value_text"))).alias("_e"),
-        F.min("qualifier").alias("_first"),
-    )
-    per_attr = per_attr.select(
-        "row_key",
-        "attribute",
-        "_first",
-        F.transform("_e", lambda e: e["value_text"]).alias("vals"),
-        java_string_hash(escape_quotes(F.col("attribute"))).alias("_hash"),
-    )
-    rows = per_attr.groupBy("row_key").agg(
-        F.collect_list(F.struct("attribute", "_first", "vals", "_hash")).alias("_a"),
-        F.bool_or(F.col("attribute") == F.lit(ID)).alias("_has_id"),
-    )
-    rows = rows.where("_has_id").withColumn("_buckets", hash_buckets_for(F.size("_a")))
-    keyed = F.transform(
-        "_a",
-        lambda a: F.struct(
-            (a["attribute"] != F.lit(ID)).alias("_not_id"),
-            hash_bucket(a["_hash"], F.col("_buckets")).alias("_bucket"),
-            a["_first"].alias("_first"),
-            a["attribute"].alias("name"),
-            a["vals"].alias("vals"),
-        ),
-    )
-    ordered = F.transform(F.sort_array(keyed), lambda a: F.struct(a["name"].alias("name"), a["vals"].alias("vals")))
-    return rows.select("row_key", render(ordered).alias("record"))
-
-
 def export_folder_name(start: bytes | str | None) -> str:
     """Folder of one range export: the start row with ``:`` changed to ``_``, ``ALL`` if empty."""
     text = as_bytes(start).decode("utf-8", "replace")

@@ -63,8 +63,8 @@ def superseded_versions(cells: DataFrame) -> DataFrame:
     No window over a whole cell: a cell with millions of versions would
     land in one task. Instead exact repeats are counted per version (combined
     map-side), the latest version is resolved per cell, and each counted
-    version is joined to its cell's latest one. The join key is the cell
-    coordinate, whose skew adaptive execution splits. Each version then comes
+    version looks for itself among the latest ones. The join key is the whole
+    version, so those of one cell spread over tasks. Each version then comes
     out as many times as it is hidden: all copies, or all but one for the
     latest version.
     """
@@ -72,9 +72,9 @@ def superseded_versions(cells: DataFrame) -> DataFrame:
     counted = in_range.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     counted = counted.select(*hashed(*CELL_KEY), "ts", "value", "_copies")
     latest = counted.groupBy(KEY_HASH, *CELL_KEY).agg(newest().alias("_latest"))
-    joined = counted.join(latest, [KEY_HASH, *CELL_KEY])
-    is_latest = (F.col("ts") == F.col("_latest.ts")) & (F.col("value") == F.col("_latest.value"))
-    hidden = F.when(is_latest, F.col("_copies") - 1).otherwise(F.col("_copies"))
+    latest = latest.select(KEY_HASH, *CELL_KEY, "_latest.ts", "_latest.value", F.lit(1).alias("_shown"))
+    joined = counted.join(latest, [KEY_HASH, *CELL_KEY, "ts", "value"], "left")
+    hidden = F.col("_copies") - F.coalesce("_shown", F.lit(0))
     repeated = joined.select(*CELL_COLUMNS, hidden.alias("_n")).where(F.col("_n") > 0)
     return expand_copies(repeated, "_n").select(*CELL_COLUMNS)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.functions.text import utf8
+from cellar.sources.storage import list_names
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "ts", "value")
 
@@ -67,7 +68,7 @@ def read_cells(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     """
     df = spark.read.format(fmt).load(path)
     if sorted(df.columns) == sorted(CELL_COLUMNS):
-        if dict(df.dtypes)["family"] != "string":
+        if any(name.startswith("family=") for name in list_names(spark, path)):
             df = spark.read.format(fmt).schema(CELL_SCHEMA).load(path)
         df = df.select(*CELL_COLUMNS)
     return checked_cells(df)

@@ -24,7 +24,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROOT_SETTING = "spark.cellar.root"
 
@@ -132,6 +132,16 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def file_versions(df: DataFrame) -> list[str]:
+    """Path, length and change time of every file that ``df`` reads, in order of path."""
+    out = []
+    for path in sorted(df.inputFiles()):
+        fs, p = _path(df.sparkSession, path)
+        status = fs.getFileStatus(p)
+        out.append(f"{path} {status.getLen()} {status.getModificationTime()}")
+    return out
+
+
 def staging_path(target: str) -> str:
     """A fresh hidden folder beside ``target`` to write new content into."""
     parent, _, name = target.rstrip("/").rpartition("/")

@@ -77,12 +77,6 @@ def test_unknown_format_is_rejected_before_running(edge, fmt):
         export.export_records(edge, "details_v2", "demo:8:", "demo:9:", fmt)
 
 
-def test_reference_order_uses_hash_buckets(edge):
-    got = {bytes(r[0]): r[1] for r in export.reference_order_records(edge, "details_v2", "demo:8:", "demo:9:").collect()}
-    # Java HashMap buckets of 16: name -> 8, tag -> 11, email -> 14.
-    assert got[b"demo:8:a"] == "id#1,name#Ann,tag#red#green#blue#red,email#a@x"
-
-
 def test_colon_only_qualifiers_join_the_empty_attribute(spark):
     from cellar.sources.cells import CELL_SCHEMA
 

@@ -139,3 +139,14 @@ def test_concurrent_folder_writes_keep_siblings_when_one_fails(spark, base):
         assert sorted(r["record"] for r in read_key_value_file(spark, p).collect()) == ["a", "b"]
     assert [r["record"] for r in read_key_value_file(spark, paths[1]).collect()] == ["old"]
     assert not [n for n in os.listdir(os.path.dirname(paths[1])) if n.startswith("_staging-")]
+
+
+def test_number_in_place_of_the_family_is_refused_before_reading(spark, edge, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cellar.sources.cells import CellSchemaError, read_cells
+
+    path = str(tmp_path / "cells")
+    edge.withColumn("family", F.lit(1).cast("bigint")).write.parquet(path)
+    with pytest.raises(CellSchemaError):
+        read_cells(spark, path)
