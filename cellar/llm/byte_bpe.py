@@ -39,8 +39,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK_CHARS = 1 << 16
 #: Characters that an alternative of the pattern can look ahead.
 LOOK_AHEAD = 4
-#: Words whose ids a worker keeps, about 200 bytes each; beyond it starts afresh.
-CACHED_WORDS = 200_000
+#: Words whose ids a task keeps, about 200 bytes each; beyond it starts afresh.
+CACHED_WORDS = 100_000
 
 
 class _Irregular(Exception):
@@ -169,6 +169,7 @@ def encode(
             yield pa.RecordBatch.from_arrays(
                 [*keys, *(pa.array(x, pa.binary()) for x in out)], names=[*batch.schema.names[:-1], *names]
             )
+        encoder.clear()  # workers live on, and the next stage needs the memory
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in zip(*(c.to_pylist() for c in batch.columns)))

@@ -41,8 +41,8 @@ EDGES = ".,;:!?'\"()[]{}#%&*-_~/\\<>"
 SPACED = 4
 #: Characters whose trigrams are counted at once.
 COUNTED = 1 << 20
-#: Words whose evidence a worker keeps, about 120 bytes each; beyond it starts afresh.
-CACHED_WORDS = 300_000
+#: Words whose evidence a task keeps, about 120 bytes each; beyond it starts afresh.
+CACHED_WORDS = 100_000
 
 
 @dataclass(frozen=True)
