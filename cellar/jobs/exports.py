@@ -13,10 +13,13 @@ from cellar.operators.attributes import latest_family_cells
 from cellar.sources import storage
 from cellar.sources.cells import profiles_to_cells
 from cellar.sources.sinks import write_key_value_file, write_key_value_files, write_table
+from cellar.streaming.jobs import merge_puts
 
 ENTITY_FAMILY = "details_v2"
 EXAMPLE_START, EXAMPLE_STOP = "demo:8:", "demo:9:"
 JUNE_2025 = (1748736000000, 1751328000000)
+#: Table beside the range exports with the keys that they were cut at.
+SPLIT_KEYS = "_split_keys"
 
 
 def run_export(
@@ -101,39 +104,72 @@ def profile_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_records(profile_cells, ENTITY_FAMILY, EXAMPLE_START, EXAMPLE_STOP, "csv")
 
 
+def ranges_base(spark: SparkSession) -> str:
+    """Folder of the range exports, apart from the table's other exports."""
+    return storage.join(export_base(spark), "exported", "entity_ranges")
+
+
 def export_split_points(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen row keys cutting the entity table into sixteen equal-count ranges."""
     return sketches.table_split_points(cells(spark, folder), 16)
 
 
-def export_in_ranges(spark: SparkSession, folder: str, only: int | None = None) -> DataFrame:
+def export_in_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ``details_v2`` family as sixteen range exports, one folder per range.
 
     The split keys (fifteen, a bounded list) are computed first; then all
     records are computed in one job and staged as a table partitioned by
     range, and each range's folder is written from its own partition (pruned,
-    so no range re-reads the others), several ranges at a time. ``only``
-    reruns a single range and replaces only its folder.
+    so no range re-reads the others), several ranges at a time. The split keys are
+    stored beside the folders for ``export_range``, and folders of an older
+    split are moved aside, so the folders together hold each row once.
     """
     source = cells(spark, folder)
     splits = [bytes(r["split_key"]) for r in export_split_points(spark, folder).orderBy("split_index").collect()]
     records = export.export_records(source, ENTITY_FAMILY, "", "", "csv")
     indexed = records.withColumn("range_index", sketches.range_index(F.col("row_key"), splits))
-    if only is not None:
-        indexed = indexed.where(F.col("range_index") == only)
     staged_path = output(spark, "export-ranges", f"run-{uuid.uuid4().hex}")
     write_table(indexed, staged_path, partition_by=["range_index"])
     staged = spark.read.parquet(staged_path)
-    base = storage.join(export_base(spark), "exported", "entity_ranges")
-    jobs = [
-        (staged.where(F.col("range_index") == i).select("record"), storage.join(base, export.export_folder_name(start)))
-        for i, start in enumerate(sketches.range_starts(splits), start=1)
-        if only is None or i == only
-    ]
-    write_key_value_files(jobs)
+    base = ranges_base(spark)
+    names = [export.export_folder_name(start) for start in sketches.range_starts(splits)]
+    write_key_value_files(
+        [
+            (staged.where(F.col("range_index") == i).select("record"), storage.join(base, name))
+            for i, name in enumerate(names, start=1)
+        ]
+    )
+    keys = spark.createDataFrame(list(enumerate(splits, start=1)), "split_index int, split_key binary")
+    write_table(keys.coalesce(1), storage.join(base, SPLIT_KEYS))
+    for name in storage.list_names(spark, base):
+        if not name.startswith("_") and name not in names:
+            storage.archive(spark, storage.join(base, name))
     return staged.select("row_key", "record", "range_index")
 
 
+def export_range(spark: SparkSession, source: DataFrame, index: int) -> DataFrame:
+    """Export one range of ``export_in_ranges`` again from ``source``, replacing only its folder.
+
+    The range keeps the split keys of the last full export, and only its keys are read.
+    """
+    base = ranges_base(spark)
+    stored = spark.read.parquet(storage.join(base, SPLIT_KEYS)).orderBy("split_index").collect()
+    bounds = [*sketches.range_starts([bytes(r["split_key"]) for r in stored]), b""]
+    if not 1 <= index < len(bounds):
+        raise ValueError(f"there is no range {index}, only 1 to {len(bounds) - 1}")
+    start, stop = bounds[index - 1 : index + 1]
+    records = materialize(export.export_records(source, ENTITY_FAMILY, start, stop, "csv"))
+    write_key_value_file(records, storage.join(base, export.export_folder_name(start)))
+    return records.select("row_key", "record", F.lit(index).alias("range_index"))
+
+
+def export_in_ranges_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """What the range folders hold after the logged puts changed the table and range 8 was exported again."""
+    first = export_in_ranges(spark, folder)
+    changed = merge_puts(cells(spark, folder), table(spark, folder, "put_log"))
+    return first.where("range_index != 8").unionByName(export_range(spark, changed, 8))
+
+
 def count_rows_in_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Visible ``details_v2`` rows in each of the sixteen export ranges, counted in one job."""
     splits = [bytes(r["split_key"]) for r in export_split_points(spark, folder).orderBy("split_index").collect()]

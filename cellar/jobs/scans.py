@@ -82,7 +82,7 @@ def compact_table(spark: SparkSession, folder: str) -> DataFrame:
 def load_profiles_into_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Entity cells with the profile cells loaded over them, written as a new table version."""
     incoming = wide_profiles_to_cells(table(spark, folder, "profiles"))
-    merged = merge_at_coordinates(cells(spark, folder), incoming)
+    merged = merge_at_coordinates(cells(spark, folder), incoming, arranged=True)
     path = output(spark, "tables", "entity_with_profiles")
-    write_cell_table(merged, path)
+    write_cell_table(merged, path, arranged=True)
     return read_cells(spark, path)

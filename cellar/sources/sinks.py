@@ -11,10 +11,10 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellar.sources import storage
 
-SEQUENCE_FILE_FORMAT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 
 
@@ -51,7 +51,7 @@ def write_table(
 CELL_LAYOUT = ("family", "row_key", "qualifier", "ts")
 
 
-def write_cell_table(cells: DataFrame, path: str) -> str:
+def write_cell_table(cells: DataFrame, path: str, arranged: bool = False) -> str:
     """Store cells so that family and key-range scans prune: the read layout of every table version.
 
     Cells are range-partitioned on ``(family, row_key, qualifier, ts)``, written
@@ -59,9 +59,9 @@ def write_cell_table(cells: DataFrame, path: str) -> str:
     min/max statistics of ``row_key`` stay tight and a key range reads few
     row groups. Because qualifier and ts are part of the range key, a row
     holding a large share of all cells is split over several tasks instead of
-    one.
+    one. ``arranged`` cells are range-partitioned that way already.
     """
-    laid_out = cells.repartitionByRange(*CELL_LAYOUT)
+    laid_out = cells if arranged else cells.repartitionByRange(*CELL_LAYOUT)
     return write_table(laid_out, path, partition_by=["family"], sort_within=CELL_LAYOUT[1:])
 
 
@@ -74,11 +74,18 @@ def save_key_value_file(records: DataFrame, path: str, record: str = "record") -
     """Write ``("", record)`` pairs as a Hadoop SequenceFile of ``(Text, Text)``.
 
     Records may hold newlines and separators, so a line-based text file could
-    not be read back; a SequenceFile frames each record. The Hadoop output
-    format writes valid (empty) part files for an empty result.
+    not be read back; a SequenceFile frames each record. The DataFrame writer has
+    no such format, so the pairs go through Spark's Scala API, which writes them
+    where they are computed: no record passes through a Python worker.
     """
-    pairs = records.select(record).rdd.map(lambda r: ("", r[0]))
-    pairs.saveAsNewAPIHadoopFile(path, SEQUENCE_FILE_FORMAT, keyClass=TEXT_CLASS, valueClass=TEXT_CLASS)
+    jvm = records.sparkSession.sparkContext._jvm
+    text = jvm.org.apache.spark.sql.Encoders.STRING()
+    pairs = records.select(F.lit("").alias("_1"), F.col(record).alias("_2"))._jdf
+    typed = getattr(pairs, "as")(jvm.org.apache.spark.sql.Encoders.tuple(text, text))
+    of_text = jvm.scala.reflect.ClassTag.apply(jvm.java.lang.Class.forName("java.lang.String"))
+    to_text = jvm.org.apache.spark.WritableFactory.stringWritableFactory()
+    writer = jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(typed.rdd(), of_text, of_text, to_text, to_text)
+    writer.saveAsSequenceFile(path, jvm.scala.Option.empty())
 
 
 def write_key_value_file(records: DataFrame, path: str, record: str = "record") -> str:

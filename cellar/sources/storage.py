@@ -148,6 +148,18 @@ def staging_path(target: str) -> str:
     return join(parent, f"_staging-{name}-{uuid.uuid4().hex}")
 
 
+def archive(spark: SparkSession, target: str) -> str:
+    """Move a folder into ``_replaced/`` beside it, where readers no longer find it; returns its new place."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    archived = join(parent, "_replaced", f"{name}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
+    fs, src = _path(spark, target)
+    _, dst = _path(spark, archived)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise OSError(f"could not move {target} aside")
+    return archived
+
+
 def publish(spark: SparkSession, staging: str, target: str) -> str | None:
     """Move a fully written ``staging`` folder to ``target``.
 
@@ -158,17 +170,10 @@ def publish(spark: SparkSession, staging: str, target: str) -> str | None:
     fs, src = _path(spark, staging)
     _, dst = _path(spark, target)
     fs.mkdirs(dst.getParent())
-    archived = None
-    if fs.exists(dst):
-        parent, _, name = target.rstrip("/").rpartition("/")
-        archived = join(parent, "_replaced", f"{name}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}")
-        _, arch = _path(spark, archived)
-        fs.mkdirs(arch.getParent())
-        if not fs.rename(dst, arch):
-            raise OSError(f"could not move {target} aside")
+    archived = archive(spark, target) if fs.exists(dst) else None
     if not fs.rename(src, dst):
         if archived is not None:
-            fs.rename(arch, dst)
+            fs.rename(_path(spark, archived)[1], dst)
         raise OSError(f"could not publish {staging} as {target}")
     return archived
 

@@ -80,3 +80,20 @@ def test_request_jobs_skip_tables_no_request_names(spark, folder):
     got = {r["request_id"]: r["row_count"] for r in plans.run_counter_requests(reqs, tables).collect()}
     assert got[1] == audit.count_rows(tables["entity"], "details_v2", "demo:8:", "demo:9:").collect()[0][0]
     assert got[2] == audit.count_rows(tables["entity"], "audit").collect()[0][0]
+
+
+def test_merge_into_a_stored_layout_shuffles_once(edge):
+    from cellar.operators.merge import merge_at_coordinates
+
+    plan = merge_at_coordinates(edge, edge, arranged=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
+def test_exports_are_written_without_python(spark, edge, tmp_path):
+    from cellar.sources.sinks import read_key_value_file, save_key_value_file
+
+    path = str(tmp_path / "file")
+    save_key_value_file(edge.selectExpr("family AS record"), path)
+    part = next(p for p in (tmp_path / "file").iterdir() if p.name.startswith("part-"))
+    assert part.read_bytes().count(b"org.apache.hadoop.io.Text") == 2
+    assert read_key_value_file(spark, path).count() == edge.count()

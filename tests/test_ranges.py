@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from cellar.jobs import exports
+from cellar.operators.export import export_records
 from cellar.sources import storage
 from cellar.sources.sinks import read_key_value_file
+from cellar.sources.tables import cell_table, read_table
+from cellar.streaming.jobs import merge_puts
 
 
 def _folders(spark):
@@ -40,16 +45,43 @@ def test_ranges_partition_the_full_export(spark, data_dir):
     assert sorted(written) == sorted(rec for _, rec, _ in got)
 
     before = _stamps(base, names)
-    rerun = exports.export_in_ranges(spark, folder, only=3)
-    assert {r["range_index"] for r in rerun.collect()} <= {3}
+    source = cell_table(spark, folder, "entity")
+    rerun = exports.export_range(spark, source, 3)
+    assert sorted(tuple(r) for r in rerun.collect()) == sorted(x for x in got if x[2] == 3)
     after = _stamps(base, names)
     changed = {n for n in names if before[n] != after[n]}
     assert len(changed) == 1 and "ALL" not in changed
+    with pytest.raises(ValueError):
+        exports.export_range(spark, source, 17)
+
+
+def test_folders_hold_each_row_once_after_the_table_changed(spark, data_dir):
+    exports.export_in_ranges(spark, os.path.join(data_dir, "sf0.001"))
+    got = exports.export_in_ranges(spark, os.path.join(data_dir, "sf0.01"))
+    base, names = _folders(spark)
+    assert len(names) == 16
+    written = [r["record"] for n in names for r in read_key_value_file(spark, os.path.join(base, n)).collect()]
+    assert sorted(written) == sorted(r["record"] for r in got.collect())
+
+
+def test_rerun_of_one_range_shows_the_changed_cells_there_alone(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    got = {bytes(r["row_key"]): (r["record"], r["range_index"]) for r in exports.export_in_ranges_rerun(spark, folder).collect()}
+    base, names = _folders(spark)
+    written = [r["record"] for n in names for r in read_key_value_file(spark, os.path.join(base, n)).collect()]
+    assert sorted(written) == sorted(record for record, _ in got.values())
+    cells = cell_table(spark, folder, "entity")
+    old = {bytes(r["row_key"]): r["record"] for r in export_records(cells, "details_v2").collect()}
+    merged = merge_puts(cells, read_table(spark, folder, "put_log"))
+    new = {bytes(r["row_key"]): r["record"] for r in export_records(merged, "details_v2").collect()}
+    assert all(record == (new if i == 8 else old)[key] for key, (record, i) in got.items())
+    assert {k for k, (_, i) in got.items() if i != 8} == {k for k in old if got.get(k, (0, 8))[1] != 8}
+    eighth = [k for k, (_, i) in got.items() if i == 8]
+    assert {k for k in new if min(eighth) <= k <= max(eighth)} == set(eighth)
 
 
 def test_range_counts_add_up_to_the_whole_count(spark, data_dir):
     from cellar.operators import audit
-    from cellar.sources.tables import cell_table
 
     folder = os.path.join(data_dir, "sf0.01")
     got = sorted(tuple(r) for r in exports.count_rows_in_ranges(spark, folder).collect())
