@@ -5,10 +5,11 @@ then by what it has of its own: lines that stand in many documents of the same h
 such as menus and notices, are taken out, and a document that is left with too little is
 rejected.
 
-Copies of one document must not make its lines look like a notice. Documents are
-therefore counted by a signature, their longest line, which copies and most near copies
-share: a line is common when it stands in documents of many signatures, and when most of
-its documents differ in theirs.
+Copies of one document must not make its lines look like a notice. Documents of a host are
+the same if all their lines are. Of those that have little besides lines of other
+documents, a line counts only once for each longest line that stands next to it: pages
+that differ in a title below one notice count one by one, slightly changed copies of a
+longer text count as one.
 """
 
 from __future__ import annotations
@@ -74,49 +75,68 @@ def _repeat_words(windows: Column) -> Column:
     return _let(F.sort_array(_let(placed, repeated)), covered)
 
 
-def measures(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
-    """One row per document: ``doc_id, host``, its counts, and its lines as ``lines`` (hash, words, times)."""
-    line = F.transform("with_words", lambda x: F.struct(F.xxhash64(F.lower(F.trim(x))).alias("h"), F.size(words_of(x)).alias("n")))
+def _with_lines(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataFrame:
+    """``id, host, text``, the lines as ``lines`` (hash, words), and ``content``, a hash of them all."""
+    line = F.transform(F.filter(F.split("text", "\n"), _has_words), lambda x: F.struct(_line_hash(x).alias("h"), F.size(words_of(x)).alias("n")))
     return (
         docs.select(
-            F.col(id_col).alias("doc_id"),
+            F.col(id_col).alias("id"),
             F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"),
             F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         )
-        .withColumn("words", words_of(F.col("text")))
-        .withColumn("windows", _windows(F.transform("words", lambda w: F.xxhash64(w))))
-        .withColumn("with_words", F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]"))))
-        .select(
-            "doc_id",
-            "host",
-            F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-            (F.size("with_words") - F.size(F.array_distinct("with_words"))).cast("long").alias("n_dup_lines"),
-            F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0).cast("long"))
-            .otherwise(_repeat_words(F.col("windows")))
-            .alias("n_repeat_words"),
-            line.alias("lines"),
-        )
+        .withColumn("lines", line)
+        .withColumn("content", F.xxhash64("lines.h"))
     )
 
 
-def common_lines(lines: DataFrame, documents: DataFrame, rules: LineRules) -> DataFrame:
-    """``host, h``: lines that stand in too many different documents of a host.
+def _has_words(line: Column) -> Column:
+    return F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))
+
+
+def _line_hash(line: Column) -> Column:
+    return F.xxhash64(F.lower(F.trim(line)))
 
-    ``lines`` holds ``host, h, signature``, one row per document and line, and ``documents``
-    ``host, signature``. Rows are summed by signature before anything else is counted.
+
+def common_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
+    """``host, content, common``: the common lines of every different document that has any.
+
+    ``documents`` holds ``host, content, lines``, one row per different document.
     """
-    of_host = documents.distinct().groupBy("host").agg(F.count("*").alias("host_documents"))
-    counted = (
-        lines.groupBy("host", "h", "signature")
-        .agg(F.count("*").alias("copies"))
+    size = F.aggregate("lines.n", F.lit(0).cast("long"), lambda total, n: total + n)
+    by_length = F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.struct(x["n"], x["h"]))), asc=False)
+    of_host = documents.groupBy("host").agg(F.count("*").alias("host_documents"))
+    shared = (
+        documents.select("host", F.explode(F.array_distinct("lines.h")).alias("h"))
         .groupBy("host", "h")
-        .agg(F.count("*").alias("different"), F.sum("copies").alias("all"))
-        .where((F.col("different") >= rules.min_documents) & (2 * F.col("different") >= F.col("all")))
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") >= rules.min_documents)
+        .select("host", "h")
+    )
+    key = ["host", "content", "size", "longest", "second"]
+    holders = materialize(
+        documents.withColumn("size", size)
+        .withColumn("by_length", by_length)
+        .withColumn("longest", F.get("by_length", F.lit(0))["h"])
+        .withColumn("second", F.get("by_length", F.lit(1))["h"])
+        .select(*key, F.explode("lines").alias("line"))
+        .select(*key, "line.h", "line.n")
+        .join(shared, ["host", "h"])
+        .groupBy(*key)
+        .agg(F.sum("n").alias("shared_words"), F.collect_set("h").alias("hashes"))
     )
-    often = F.col("different") >= rules.min_share * F.col("host_documents")
-    return counted.join(of_host, "host").where(often).select("host", "h")
+    has_own = 100 * (F.col("size") - F.col("shared_words")) >= rules.min_own_percent * F.col("size")
+    beside = F.when(F.col("h") == F.col("longest"), F.coalesce("second", F.lit(0))).otherwise(F.col("longest"))
+    lines = holders.withColumn("h", F.explode("hashes"))
+    common = (
+        lines.select("host", "h", F.when(has_own, F.col("content")).otherwise(beside).alias("signature"))
+        .groupBy("host", "h")
+        .agg(F.count_distinct("signature").alias("different"))
+        .where(F.col("different") >= rules.min_documents)
+        .join(of_host, "host")
+        .where(F.col("different") >= rules.min_share * F.col("host_documents"))
+        .select("host", "h")
+    )
+    return lines.select("host", "content", "h").join(common, ["host", "h"]).groupBy("host", "content").agg(F.collect_set("h").alias("common"))
 
 
 def judge_documents(
@@ -134,36 +154,36 @@ def judge_documents(
     is false if the base failed or too little else is left. A null or empty text has no
     words and fails. Rows with a null host share one host. Repeated rows each give a row.
     """
-    rows = materialize(measures(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()))
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(x["n"], x["h"])))["h"]
-    signed = rows.select("host", F.array_distinct("lines.h").alias("hashes"), longest.alias("signature"))
-    lines = rows.select("row", "host", F.explode("lines").alias("line"))
-    common = common_lines(
-        signed.select("host", F.explode("hashes").alias("h"), "signature"), signed.select("host", "signature"), rules
-    )
-    taken_out = (
-        lines.select("row", "host", "line.h", "line.n")
-        .join(common, ["host", "h"])
-        .groupBy("row")
-        .agg(F.sum("n").alias("common_words"))
-    )
+    rows = _with_lines(docs, id_col, text_col, host_col)
+    different = materialize(rows.where(F.size("lines") > 0).select("host", "content", "lines").dropDuplicates(["host", "content"]))
+    own_lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("common", _line_hash(x)))
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words")
     )
-    depleted = 100 * (F.col("n_words") - F.col("common_words")) < rules.min_own_percent * F.col("n_words")
+    depleted = 100 * F.size(words_of(F.col("own_text"))) < rules.min_own_percent * F.col("n_words")
     return (
-        rows.drop("lines", "host")
-        .join(taken_out, "row", "left")
-        .withColumn("common_words", F.coalesce("common_words", F.lit(0)).cast("long"))
+        rows.select("id", "host", "content", "text")
+        .join(common_lines(different, rules), ["host", "content"], "left")
+        .withColumn("own_text", F.when(F.col("common").isNull(), F.col("text")).otherwise(F.array_join(own_lines, "\n")))
+        .withColumn("words", words_of(F.col("text")))
+        .withColumn("windows", _windows(F.transform("words", lambda w: F.xxhash64(w))))
+        .withColumn("with_words", F.filter(F.split("text", "\n"), _has_words))
+        .withColumn("n_words", F.size("words").cast("long"))
+        .withColumn(
+            "n_repeat_words",
+            F.when(F.size(F.array_distinct("windows")) == F.size("windows"), F.lit(0).cast("long")).otherwise(
+                _repeat_words(F.col("windows"))
+            ),
+        )
         .select(
-            F.col("doc_id").alias(id_col),
+            F.col("id").alias(id_col),
             "n_words",
-            "word_chars",
-            "n_symbols",
-            "n_dup_lines",
+            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            (F.size("with_words") - F.size(F.array_distinct("with_words"))).cast("long").alias("n_dup_lines"),
             "n_repeat_words",
             base_failed.alias("base_failed"),
             (~base_failed & ~depleted).alias("kept"),
-            "common_words",
+            (F.col("n_words") - F.size(words_of(F.col("own_text")))).cast("long").alias("common_words"),
         )
     )

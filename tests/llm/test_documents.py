@@ -77,6 +77,19 @@ def test_documents_of_little_else_than_a_notice_are_rejected(spark):
     assert [r.doc_id for r in line_quality.judge_documents(docs).where("not kept").collect()] == [50]
 
 
+def test_notices_are_found_where_most_pages_have_nothing_else(spark):
+    rng = np.random.default_rng(4)
+    own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
+    notice = " ".join(f"notice{i}" for i in range(30))
+    menu = [" ".join(f"menu{k}x{i}" for i in range(25)) for k in range(2)]
+    rows = [(i, f"title {i}\n{notice}", "bare") for i in range(200)]
+    rows += [(1000 + i, "\n".join([own(9), own(9), own(9), *menu]), "mixed") for i in range(20)]
+    rows += [(2000 + i, "\n".join([f"title {i}", *menu]), "mixed") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    rejected = {r.doc_id for r in line_quality.judge_documents(docs).where("not kept").collect()}
+    assert rejected == {*range(200), *range(2000, 2200)}
+
+
 @pytest.mark.parametrize("target", [{"max_repeats": 2.0}, {"min_entropy": 1.0}])
 def test_mix_meets_its_target_and_loses_nothing(spark, target):
     sizes = {"a": 3000, "b": 600, "c": 300, None: 100}
