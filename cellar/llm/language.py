@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cellar.jobs.context import materialize
 from cellar.llm.batches import parts
 
-#: Labelled texts that the trigram model is fitted on, chosen by a hash of the id.
+#: Labelled texts of each language that the trigram model is fitted on, chosen by a hash.
 TRAINING_ROWS = 20_000
 BUCKETS = 1 << 18
 #: Neighbouring trigrams overlap, so each counts for a third.
@@ -60,15 +60,12 @@ def fit(
     language_col: str = "lang",
     training_rows: int = TRAINING_ROWS,
 ) -> TrigramModel:
-    """Fit on at most ``training_rows`` rows that have a language and a text."""
-    chosen = (
-        texts.where(F.col(language_col).isNotNull() & F.col(id_col).isNotNull())
-        .select(F.col(id_col).alias("id"))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(training_rows)
-        .distinct()
-    )
-    rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language"))
+    """Fit on all rows that have a language and a text, or on about ``training_rows`` of a language that has more."""
+    rows = texts.select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language")
+    ).where("text is not null and language is not null")
+    sizes = rows.groupBy("language").agg(F.count("*").alias("of_language"))
+    place = F.shiftrightunsigned(F.xxhash64("id", "text"), 1) / F.lit(2.0**63)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -85,8 +82,8 @@ def fit(
             )
 
     found = (
-        rows.join(F.broadcast(chosen), "id")
-        .where("text is not null and language is not null")
+        rows.join(F.broadcast(sizes), "language")
+        .where(place * F.col("of_language") < training_rows)
         .select("text", "language")
         .mapInArrow(counted, "language string, bucket long, n long")
         .groupBy("language", "bucket")

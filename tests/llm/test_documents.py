@@ -148,6 +148,14 @@ def test_languages_of_pages(spark):
     assert found == want
 
 
+def test_rare_languages_are_in_the_model(spark):
+    rows = [(i, "the river under the green light", "en") for i in range(3000)] + [(5000, "日本語のテキスト", "ja")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs, training_rows=20)
+    found = language.identify(docs.where("doc_id >= 2999"), model, "doc_id", F.col("text")).collect()
+    assert {r.doc_id: r.language for r in found} == {2999: "en", 5000: "ja"}
+
+
 def test_dialogues_from_every_side(spark):
     # Made-up chat turns.
     rows = [
