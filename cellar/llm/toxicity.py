@@ -26,7 +26,7 @@ from cellar.jobs.context import materialize
 from cellar.llm.batches import parts
 from cellar.llm.restore import SYMBOLS, count_trigrams, is_disguised, log_model, restore
 
-#: Labelled documents that the lexicon is learned from, chosen by a hash of the id.
+#: Labelled documents that the lexicon is learned from, chosen by a hash of the id among those with a text.
 TRAINING_ROWS = 20_000
 PREFIXES = range(4, 8)
 #: Examples that a beginning needs, as a number and as a share of the toxic ones, and how
@@ -158,9 +158,10 @@ def learn(
     """
     characters = character_model(docs, text_col)
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & (F.lit(True) if usable is None else usable))
-    chosen = chosen.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).orderBy(F.xxhash64("id"), "id")
-    chosen = chosen.limit(training_rows).dropDuplicates(["id"])
+    chosen = chosen.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    chosen = chosen.join(texts.where("text is not null").select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id")
+    chosen = chosen.limit(training_rows).dropDuplicates(["id"])
     examples = materialize(texts.join(F.broadcast(chosen), "id").dropDuplicates(["text"]).select("text", "toxic"))
     toxic, clean = examples.where("toxic = 1"), examples.where("toxic != 1")
     n_toxic, n_clean = toxic.count(), clean.count()

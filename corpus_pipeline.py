@@ -16,8 +16,10 @@ from cellar.llm import jobs, language, mixing, simhash, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text is more likely clean than toxic."""
+    """Documents whose text is more likely clean than toxic; all of them if the labels teach no toxic words."""
     model = toxicity.learn(docs, table(spark, folder, "labels"), usable=~jobs.held_out())
+    if not model.lexicon:
+        return docs
     return toxicity.score(docs, model, score_col="toxic_score").where("toxic_score < 0.5").drop("toxic_score")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellar.llm import chat, language, line_quality, mixing, token_counts, toxicity
 from cellar.llm.restore import SYMBOLS, count_trigrams, log_model, restore
 
@@ -134,6 +135,18 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score(docs.limit(1), nothing, score_col="found").first().found == 0.5
 
 
+def test_documents_stay_without_usable_labels(spark, tmp_path):
+    spark.createDataFrame([(1, None), (2, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "the river"), (2, None), (3, "")], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 3
+
+
+def test_labels_of_other_documents_take_no_place(spark):
+    docs = spark.createDataFrame([(i, f"river {'villain' if i % 2 else 'stone'} w{i}") for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(5000)], "doc_id long, toxic int")
+    assert toxicity.learn(docs, labels, training_rows=20).lexicon
+
+
 def test_languages_of_pages(spark):
     rng = np.random.default_rng(3)
     said = lambda words, n: " ".join(rng.choice(words, n))
