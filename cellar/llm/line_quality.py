@@ -32,14 +32,12 @@ WINDOW = 8
 class LineRules:
     """Limits of the rules.
 
-    A line is common in a host from ``min_documents`` different documents on, if they are
-    also at least ``min_share`` of the host's different documents.
+    A line is common in a host from ``min_documents`` different documents on, however many the host has.
     """
 
     min_words: int = 20
     max_repeated_percent: int = 30
     min_documents: int = 10
-    min_share: float = 0.005
     min_own_percent: int = 20
 
 
@@ -104,7 +102,6 @@ def common_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
     """
     size = F.aggregate("lines.n", F.lit(0).cast("long"), lambda total, n: total + n)
     by_length = F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.struct(x["n"], x["h"]))), asc=False)
-    of_host = documents.groupBy("host").agg(F.count("*").alias("host_documents"))
     shared = (
         documents.select("host", F.explode(F.array_distinct("lines.h")).alias("h"))
         .groupBy("host", "h")
@@ -132,8 +129,6 @@ def common_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
         .groupBy("host", "h")
         .agg(F.count_distinct("signature").alias("different"))
         .where(F.col("different") >= rules.min_documents)
-        .join(of_host, "host")
-        .where(F.col("different") >= rules.min_share * F.col("host_documents"))
         .select("host", "h")
     )
     return lines.select("host", "content", "h").join(common, ["host", "h"]).groupBy("host", "content").agg(F.collect_set("h").alias("common"))

@@ -91,6 +91,12 @@ def test_notices_are_found_where_most_pages_have_nothing_else(spark):
     assert rejected == {*range(200), *range(2000, 2200)}
 
 
+def test_notices_are_found_in_large_hosts(spark):
+    notice = " ".join(f"notice{i}" for i in range(30))
+    docs = spark.range(4000).selectExpr("id doc_id", f"concat('title ', id, if(id < 12, '\n{notice}', '')) text", "'h' source")
+    assert line_quality.judge_documents(docs).where("common_words = 30 and not kept").count() == 12
+
+
 @pytest.mark.parametrize("target", [{"max_repeats": 2.0}, {"min_entropy": 1.0}])
 def test_mix_meets_its_target_and_loses_nothing(spark, target):
     sizes = {"a": 3000, "b": 600, "c": 300, None: 100}
