@@ -71,7 +71,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document, and whether it keeps enough besides its host's common lines."""
-    return line_quality.judge_documents(table(spark, folder, "documents"))
+    return line_quality.judge_documents(table(spark, folder, "documents")).drop("own_text")
 
 
 def text_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

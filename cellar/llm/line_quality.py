@@ -141,13 +141,13 @@ def judge_documents(
     host_col: str = "source",
     rules: LineRules = LineRules(),
 ) -> DataFrame:
-    """Counts and verdict for every row of ``docs``.
+    """Counts, verdict and ``own_text``, the text without its common lines, for every row of ``docs``.
 
     ``n_dup_lines`` counts lines equal to an earlier one, ``n_repeat_words`` words in
     eight-word windows that occur twice or more in the text. ``base_failed`` is the verdict
     on the document by itself. ``common_words`` are the words of its common lines; ``kept``
     is false if the base failed or too little else is left. A null or empty text has no
-    words and fails. Rows with a null host share one host. Repeated rows each give a row.
+    words, an empty ``own_text``, and fails. Rows with a null host share one host. Repeated rows each give a row.
     """
     rows = _with_lines(docs, id_col, text_col, host_col)
     different = materialize(rows.where(F.size("lines") > 0).select("host", "content", "lines").dropDuplicates(["host", "content"]))
@@ -180,5 +180,6 @@ def judge_documents(
             base_failed.alias("base_failed"),
             (~base_failed & ~depleted).alias("kept"),
             (F.col("n_words") - F.size(words_of(F.col("own_text")))).cast("long").alias("common_words"),
+            "own_text",
         )
     )

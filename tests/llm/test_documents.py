@@ -97,6 +97,13 @@ def test_notices_are_found_in_large_hosts(spark):
     assert line_quality.judge_documents(docs).where("common_words = 30 and not kept").count() == 12
 
 
+def test_common_lines_are_taken_out_of_the_text(spark):
+    rows = [(i, f"One {i}\n\n All rights reserved \nTwo {i}", "h") for i in range(12)] + [(20, "All rights reserved", "other")]
+    found = line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    want = {i: f"One {i}\n\nTwo {i}" for i in range(12)} | {20: "All rights reserved"}
+    assert {r.doc_id: r.own_text for r in found} == want
+
+
 @pytest.mark.parametrize("target", [{"max_repeats": 2.0}, {"min_entropy": 1.0}])
 def test_mix_meets_its_target_and_loses_nothing(spark, target):
     sizes = {"a": 3000, "b": 600, "c": 300, None: 100}
