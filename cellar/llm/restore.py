@@ -1,7 +1,7 @@
 """Noisy-channel restoration of words that were disguised.
 
 A disguised word is read as the output of a channel that swaps letters for look-alikes,
-repeats them and puts other characters between them. All ways to undo that form a
+repeats them and puts spaces or other characters between them. All ways to undo that form a
 lattice; the Viterbi algorithm finds the likeliest path through it under a character
 language model, three letters at a time.
 """
@@ -20,12 +20,11 @@ LOOK_ALIKES = {
 LOOK_ALIKE_COST = -1.0
 DROP_COST = -1.5
 REPEAT_COST = -0.5
+JOIN_COST = -1.0
 
 #: Symbols of the model: 0 is anything but a letter, then a to z, then the Latin-1 letters.
 SYMBOLS = 60
-LETTER_RUN = re.compile(r"(\w)\1\1")
-#: Longer words are not restored: the disguises are of ordinary words.
-LONGEST = 40
+LETTER_RUN = re.compile(r"(\w)\1")
 
 
 def symbol_table() -> np.ndarray:
@@ -62,31 +61,38 @@ def log_model(counts: np.ndarray) -> np.ndarray:
 
 def is_disguised(word: str) -> bool:
     """Whether a lower-case word has anything for the channel to undo."""
-    return len(word) <= LONGEST and (not word.isalpha() or LETTER_RUN.search(word) is not None)
+    return word != "" and (not word.isalpha() or LETTER_RUN.search(word) is not None)
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a lower-case word; may be empty."""
-    paths = {(0, 0): (0.0, "")}
+    """The likeliest letters behind a lower-case word, or words with the spaces that are likely; may be empty."""
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     before = ""
     for c in word:
         options = [(x, LOOK_ALIKE_COST) for x in LOOK_ALIKES.get(c, "")]
-        if c.isalpha():
+        if c == " ":
+            options += [(c, 0.0), ("", JOIN_COST)]
+        elif c.isalpha():
             options.append((c, 0.0))
             if c == before:
                 options.append(("", REPEAT_COST))
         else:
             options.append(("", DROP_COST))
         before = c
-        step: dict[tuple[int, int], tuple[float, str]] = {}
+        coded = [(x, cost, int(TABLE[min(ord(x), 256)]) if x else 0) for x, cost in options]
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, out) in paths.items():
-            for letter, cost in options:
+            for letter, cost, s in coded:
                 if letter:
-                    s = int(TABLE[min(ord(letter), 256)])
                     key, value = (b, s), score + cost + float(model[a, b, s])
                 else:
                     key, value = (a, b), score + cost
                 if key not in step or value > step[key][0]:
-                    step[key] = (value, out + letter)
+                    step[key] = (value, (out, letter) if letter else out)
         paths = step
-    return max((score + float(model[a, b, 0]), out) for (a, b), (score, out) in paths.items())[1]
+    out = max(((score + float(model[a, b, 0]), out) for (a, b), (score, out) in paths.items()), key=lambda x: x[0])[1]
+    letters = []
+    while out:
+        out, letter = out
+        letters.append(letter)
+    return "".join(reversed(letters))

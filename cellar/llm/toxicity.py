@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,9 @@ EXPLAINED = 3
 #: Toxic examples that weigh as much as one clean example with the same beginning.
 CLEAN_WEIGHT = 10
 EDGES = ".,;:!?'\"()[]{}#%&*-_~/\\<>"
-#: Letters standing alone in a row that are read as one word.
+#: Edges that stand for no letter.
+SILENT_EDGES = EDGES.replace("!", "")
+#: Letters standing alone in a row that are read together.
 SPACED = 4
 #: Characters whose trigrams are counted at once.
 COUNTED = 1 << 20
@@ -55,12 +58,11 @@ class ToxicityModel:
 
 
 def readings(word: str, characters: np.ndarray) -> set[str]:
-    """What a word may say: itself without edges, and restored if it looks disguised."""
-    plain = word.lower().strip(EDGES)
-    if plain and plain.isalpha() and not is_disguised(plain):
-        return {plain}
-    bare = word.lower().rstrip(".,;:!?")
-    return {plain, *(restore(w, characters) for w in {plain, bare} if is_disguised(w))} - {""}
+    """What a word, or words with spaces, may say: itself without edges, and restored if it looks disguised."""
+    lower = word.lower()
+    plain = lower.strip(EDGES)
+    restored = {x for w in {plain, lower.strip(SILENT_EDGES)} if is_disguised(w) for x in restore(w, characters).split()}
+    return restored if " " in plain else {plain, *restored} - {""}
 
 
 def beginnings(word: str) -> list[str]:
@@ -68,7 +70,7 @@ def beginnings(word: str) -> list[str]:
 
 
 def text_words(text: str | None) -> set[str]:
-    """The distinct words of a text, and letters that stand alone in a row as one more word."""
+    """The distinct words of a text, and each row of letters that stand alone, with its spaces."""
     words = (text or "").split()
     found = set(words)
     single = bytes([len(w) == 1 for w in words])
@@ -76,7 +78,7 @@ def text_words(text: str | None) -> set[str]:
     while at >= 0:
         end = single.find(b"\0", at)
         end = len(words) if end < 0 else end
-        found.add("".join(words[at:end]))
+        found.add(" ".join(words[at:end]))
         at = single.find(b"\1" * SPACED, end)
     return found
 
@@ -87,18 +89,39 @@ class Evidence(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
+        self.read = lru_cache(CACHED_WORDS // 10)(lambda word: readings(word, model.characters))
+        self.stems = frozenset(b[:n] for b in model.lexicon for n in range(1, len(b.rstrip())))
+        self.starts: dict[str, set[str]] = {}
 
     def __missing__(self, word: str) -> str | None:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
         lexicon = self.model.lexicon
-        hits = [b for r in readings(word, self.model.characters) for b in beginnings(r) if b in lexicon]
+        said = self.read(word)
+        if stems := said & self.stems:
+            self.starts[word] = stems
+        hits = [b for r in said for b in beginnings(r) if b in lexicon]
         best = self[word] = max(hits, key=lexicon.__getitem__, default=None)
         return best
 
+    def split_words(self, text: str) -> set[str]:
+        """Neighbouring words that may be pieces of one in the lexicon, with their spaces."""
+        found, words = set(), text.split()
+        for i, word in enumerate(words):
+            heads, end = self.starts.get(word), i + 1
+            while heads and end < len(words):
+                joined = {h + r for h in heads for r in self.read(words[end])}
+                end += 1
+                if any(b in self.model.lexicon for x in joined for b in beginnings(x)):
+                    found |= {" ".join(words[i:end]), " ".join(words[i : end + 1])}
+                heads = joined & self.stems
+        return found
+
     def score(self, text: str | None) -> float:
         """Chance that at least one of a text's lexicon entries makes it toxic."""
-        hits = {self[w] for w in text_words(text)} - {None}
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+            self.starts.clear()
+        hits = {self[w] for w in text_words(text)}
+        hits = (hits | {self[w] for w in self.split_words(text or "")}) - {None}
         clean = 1.0
         for h in sorted(hits):
             clean *= 1 - self.model.lexicon[h]
@@ -129,9 +152,10 @@ def _lexicon_counts(examples: DataFrame, characters: np.ndarray, only: frozenset
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
+        read = lru_cache(CACHED_WORDS // 10)(lambda word: readings(word, characters))
         for batch in batches:
             for text in batch.column(0):
-                mine = {b for w in text_words(text.as_py()) for r in readings(w, characters) for b in beginnings(r)}
+                mine = {b for w in text_words(text.as_py()) for r in read(w) for b in beginnings(r)}
                 found.update(mine if only is None else mine & only)
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], names=["beginning", "n"]

@@ -128,6 +128,16 @@ def test_disguised_words_are_restored():
     assert [restore(w, model) for w in ("v1ll@in", "v.i.l.l.a.i.n", "horrrrrible")] == ["villain", "villain", "horrible"]
 
 
+def test_disguises_of_every_kind_are_scored():
+    # Disguised words made up for the test.
+    text = "you are a horrible villain and an idiot said the man under the terrible bridge while it rained in vain "
+    characters = log_model(np.bincount(count_trigrams(text * 50), minlength=SYMBOLS**3))
+    evidence = toxicity.Evidence(toxicity.ToxicityModel(characters, {"villa": 0.9, "idiot ": 0.9}, 0.1))
+    toxic = ["v" + "i" * 60 + "llain", "viillaaiin", "!diot", "a v i l l a i n", "y o u v i l l a i n", "the vil lain", "vi ll ain said", "an id iot"]
+    assert {t: evidence.score(t) for t in toxic} == {t: pytest.approx(0.9) for t in toxic}
+    assert {evidence.score(t) for t in ("the man said", "a b c d", "it rained in vain", None)} == {0.1}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(2)
     rows, labels = [], []
