@@ -166,6 +166,28 @@ def _lexicon_counts(examples: DataFrame, characters: np.ndarray, only: frozenset
     return {r.beginning: r.n for r in rows.where(F.col("n") >= least).toLocalIterator()}
 
 
+def _explained_by(examples: DataFrame, characters: np.ndarray, strong: frozenset[str]) -> dict[str, set[int]]:
+    """Strong beginning -> the examples (``example, text``) that have it."""
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = lru_cache(CACHED_WORDS // 10)(lambda word: readings(word, characters))
+        for batch in parts(batches):
+            found = [
+                (example, b)
+                for example, text in zip(batch.column(0).to_pylist(), batch.column(1))
+                for b in {b for w in text_words(text.as_py()) for r in read(w) for b in beginnings(r)} & strong
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in found], pa.int64()), pa.array([b for _, b in found], pa.string())],
+                names=["example", "beginning"],
+            )
+
+    found: dict[str, set[int]] = defaultdict(set)
+    for row in examples.select("example", "text").mapInArrow(paired, "example long, beginning string").toLocalIterator():
+        found[row.beginning].add(row.example)
+    return found
+
+
 def learn(
     docs: DataFrame,
     labels: DataFrame,
@@ -187,6 +209,7 @@ def learn(
     chosen = chosen.join(texts.where("text is not null").select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id")
     chosen = chosen.limit(training_rows).dropDuplicates(["id"])
     examples = materialize(texts.join(F.broadcast(chosen), "id").dropDuplicates(["text"]).select("text", "toxic"))
+    examples = examples.withColumn("example", F.monotonically_increasing_id())
     toxic, clean = examples.where("toxic = 1"), examples.where("toxic != 1")
     n_toxic, n_clean = toxic.count(), clean.count()
     base = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
@@ -196,10 +219,7 @@ def learn(
     chance = {b: (n + 0.5) / (n + in_clean.get(b, 0) + 1) for b, n in in_toxic.items()}
     strong = frozenset(b for b, p in chance.items() if p >= 0.8)
 
-    examples_of: dict[str, set[int]] = defaultdict(set)
-    for i, row in enumerate(toxic.select("text").toLocalIterator()):
-        for b in {b for w in text_words(row.text) for r in readings(w, characters) for b in beginnings(r)} & strong:
-            examples_of[b].add(i)
+    examples_of = _explained_by(toxic, characters, strong)
     lexicon: dict[str, float] = {}
     explained = Counter()
     while examples_of:

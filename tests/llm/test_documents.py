@@ -158,6 +158,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.score(docs.limit(1), nothing, score_col="found").first().found == 0.5
 
 
+def test_training_texts_are_not_read_on_the_driver(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"river {'villain' if i % 2 else 'stone'} w{i}") for i in range(20)], "doc_id long, text string")
+    fetched = []
+    iterate = type(docs).toLocalIterator
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda df, *a: fetched.append(df.columns) or iterate(df, *a))
+    assert toxicity.learn(docs, docs.selectExpr("doc_id", "int(doc_id % 2) toxic")).lexicon
+    assert fetched and not any("text" in columns for columns in fetched)
+
+
 def test_documents_stay_without_usable_labels(spark, tmp_path):
     spark.createDataFrame([(1, None), (2, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = spark.createDataFrame([(1, "the river"), (2, None), (3, "")], "doc_id long, text string")
