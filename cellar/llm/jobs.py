@@ -17,6 +17,7 @@ from cellar.llm import (
     mixing,
     simhash,
     sphere,
+    stream_bpe,
     token_counts,
     token_files,
     toxicity,
@@ -46,6 +47,14 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str, docs: DataFrame | None
     )
 
 
+def word_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents word by word, decode the ids and report digests of both."""
+    coded = stream_bpe.round_trip(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"))
+    return coded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Link embeddings of one label that point almost the same way; the first of each group is kept."""
     return sphere.near_duplicates(table(spark, folder, "embeddings")).withColumn(
