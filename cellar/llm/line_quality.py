@@ -5,11 +5,8 @@ then by what it has of its own: lines that stand in many documents of the same h
 such as menus and notices, are taken out, and a document that is left with too little is
 rejected.
 
-Copies of one document must not make its lines look like a notice. Documents of a host are
-the same if all their lines are. Of those that have little besides lines of other
-documents, a line counts only once for each longest line that stands next to it: pages
-that differ in a title below one notice count one by one, slightly changed copies of a
-longer text count as one.
+Documents of a host are the same if all their lines are, and count once. Slightly changed
+copies are different documents: remove near-duplicates first to keep one of each.
 """
 
 from __future__ import annotations
@@ -26,6 +23,8 @@ from cellar.jobs.context import materialize
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
+#: Tasks that share the documents of one common line.
+SPREAD = 16
 
 
 @dataclass(frozen=True)
@@ -98,40 +97,24 @@ def _line_hash(line: Column) -> Column:
 def common_lines(documents: DataFrame, rules: LineRules) -> DataFrame:
     """``host, content, common``: the common lines of every different document that has any.
 
-    ``documents`` holds ``host, content, lines``, one row per different document.
+    ``documents`` holds ``host, content, lines``, one row per different document. Counts are
+    combined before the shuffle. A line has at least ``min_documents`` documents if it is common,
+    so common lines are few beside all lines; they are repeated ``SPREAD`` times, so that the
+    documents of one very common line meet it in as many tasks.
     """
-    size = F.aggregate("lines.n", F.lit(0).cast("long"), lambda total, n: total + n)
-    by_length = F.sort_array(F.array_distinct(F.transform("lines", lambda x: F.struct(x["n"], x["h"]))), asc=False)
-    shared = (
-        documents.select("host", F.explode(F.array_distinct("lines.h")).alias("h"))
-        .groupBy("host", "h")
+    lines = documents.select("host", "content", F.explode(F.array_distinct("lines.h")).alias("h"))
+    common = (
+        lines.groupBy("host", "h")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") >= rules.min_documents)
-        .select("host", "h")
-    )
-    key = ["host", "content", "size", "longest", "second"]
-    holders = materialize(
-        documents.withColumn("size", size)
-        .withColumn("by_length", by_length)
-        .withColumn("longest", F.get("by_length", F.lit(0))["h"])
-        .withColumn("second", F.get("by_length", F.lit(1))["h"])
-        .select(*key, F.explode("lines").alias("line"))
-        .select(*key, "line.h", "line.n")
-        .join(shared, ["host", "h"])
-        .groupBy(*key)
-        .agg(F.sum("n").alias("shared_words"), F.collect_set("h").alias("hashes"))
+        .select("host", "h", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
     )
-    has_own = 100 * (F.col("size") - F.col("shared_words")) >= rules.min_own_percent * F.col("size")
-    beside = F.when(F.col("h") == F.col("longest"), F.coalesce("second", F.lit(0))).otherwise(F.col("longest"))
-    lines = holders.withColumn("h", F.explode("hashes"))
-    common = (
-        lines.select("host", "h", F.when(has_own, F.col("content")).otherwise(beside).alias("signature"))
-        .groupBy("host", "h")
-        .agg(F.count_distinct("signature").alias("different"))
-        .where(F.col("different") >= rules.min_documents)
-        .select("host", "h")
+    return (
+        lines.withColumn("part", F.pmod("content", F.lit(SPREAD)).cast("int"))
+        .join(common, ["host", "h", "part"])
+        .groupBy("host", "content")
+        .agg(F.collect_set("h").alias("common"))
     )
-    return lines.select("host", "content", "h").join(common, ["host", "h"]).groupBy("host", "content").agg(F.collect_set("h").alias("common"))
 
 
 def judge_documents(

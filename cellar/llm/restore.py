@@ -64,6 +64,11 @@ def is_disguised(word: str) -> bool:
     return word != "" and (not word.isalpha() or LETTER_RUN.search(word) is not None)
 
 
+def may_say(c: str) -> str:
+    """The letters that a character may stand for."""
+    return LOOK_ALIKES.get(c, "") + (c if c.isalpha() else "")
+
+
 def restore(word: str, model: np.ndarray) -> str:
     """The likeliest letters behind a lower-case word, or words with the spaces that are likely; may be empty."""
     paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}

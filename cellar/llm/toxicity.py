@@ -14,7 +14,7 @@ and stays out.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cellar.jobs.context import materialize
 from cellar.llm.batches import parts
-from cellar.llm.restore import SYMBOLS, count_trigrams, is_disguised, log_model, restore
+from cellar.llm.restore import SYMBOLS, count_trigrams, is_disguised, log_model, may_say, restore
 
 #: Labelled documents that the lexicon is learned from, chosen by a hash of the id among those with a text.
 TRAINING_ROWS = 20_000
@@ -57,12 +57,44 @@ class ToxicityModel:
     base: float = 0.5
 
 
-def readings(word: str, characters: np.ndarray) -> set[str]:
-    """What a word, or words with spaces, may say: itself without edges, and restored if it looks disguised."""
-    lower = word.lower()
-    plain = lower.strip(EDGES)
-    restored = {x for w in {plain, lower.strip(SILENT_EDGES)} if is_disguised(w) for x in restore(w, characters).split()}
-    return restored if " " in plain else {plain, *restored} - {""}
+class Readings:
+    """What a word, or words with spaces, may say: itself without edges, and restored if it looks disguised.
+
+    Restoring is the costly part. With ``entries`` (beginnings, see ``beginnings``) only those
+    words are restored whose letters, however read, lead to an entry or to the start of one.
+    """
+
+    def __init__(self, characters: np.ndarray, entries: Collection[str] | None = None):
+        self.entries = None if entries is None else frozenset(entries)
+        self.starts = {b[:n] for b in entries or () for n in range(1, len(b.rstrip()) + 1)}
+        self.restored = lru_cache(CACHED_WORDS // 10)(lambda word: restore(word, characters).split())
+
+    def leads_on(self, word: str, heads: Collection[str]) -> bool:
+        """Whether ``word``, read on from one of ``heads``, may reach an entry or end inside one."""
+        at, before = set(heads), ""
+        for c in word:
+            stays = not c.isalpha() or c == before
+            found = {x for head in at for letter in may_say(c) if (x := head + letter) in self.starts}
+            if not self.entries.isdisjoint(found):
+                return True
+            at = found | at if stays else found
+            if c == " ":
+                if any(head + " " in self.entries for head in at):
+                    return True
+                at.add("")
+            elif not at and " " not in word:
+                return False
+            before = c
+        return at != {""}
+
+    def __call__(self, word: str, heads: Collection[str] = ("",)) -> set[str]:
+        lower = word.lower()
+        plain = lower.strip(EDGES)
+        said = set() if " " in plain else {plain}
+        for w in {plain, lower.strip(SILENT_EDGES)}:
+            if is_disguised(w) and (self.entries is None or self.leads_on(w, heads)):
+                said.update(self.restored(w))
+        return said - {""}
 
 
 def beginnings(word: str) -> list[str]:
@@ -89,7 +121,7 @@ class Evidence(dict):
     def __init__(self, model: ToxicityModel):
         super().__init__()
         self.model = model
-        self.read = lru_cache(CACHED_WORDS // 10)(lambda word: readings(word, model.characters))
+        self.read = Readings(model.characters, model.lexicon.keys())
         self.stems = frozenset(b[:n] for b in model.lexicon for n in range(1, len(b.rstrip())))
         self.starts: dict[str, set[str]] = {}
 
@@ -108,7 +140,7 @@ class Evidence(dict):
         for i, word in enumerate(words):
             heads, end = self.starts.get(word), i + 1
             while heads and end < len(words):
-                joined = {h + r for h in heads for r in self.read(words[end])}
+                joined = {h + r for h in heads for r in self.read(words[end], heads)}
                 end += 1
                 if any(b in self.model.lexicon for x in joined for b in beginnings(x)):
                     found |= {" ".join(words[i:end]), " ".join(words[i : end + 1])}
@@ -152,7 +184,7 @@ def _lexicon_counts(examples: DataFrame, characters: np.ndarray, only: frozenset
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
-        read = lru_cache(CACHED_WORDS // 10)(lambda word: readings(word, characters))
+        read = lru_cache(CACHED_WORDS // 10)(Readings(characters, only))
         for batch in batches:
             for text in batch.column(0):
                 mine = {b for w in text_words(text.as_py()) for r in read(w) for b in beginnings(r)}
@@ -170,7 +202,7 @@ def _explained_by(examples: DataFrame, characters: np.ndarray, strong: frozenset
     """Strong beginning -> the examples (``example, text``) that have it."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = lru_cache(CACHED_WORDS // 10)(lambda word: readings(word, characters))
+        read = lru_cache(CACHED_WORDS // 10)(Readings(characters, strong))
         for batch in parts(batches):
             found = [
                 (example, b)
@@ -199,8 +231,8 @@ def learn(
 ) -> ToxicityModel:
     """Fit a model on at most ``training_rows`` labelled documents, after the character model on all.
 
-    ``usable`` restricts which rows of ``labels`` may be learned from. Without a toxic
-    example every text scores the share of toxic labels.
+    ``usable`` restricts which rows of ``labels`` may be learned from. Equal texts are one
+    example, toxic if any of them is labelled so. Without a toxic example every text scores the share of toxic labels.
     """
     characters = character_model(docs, text_col)
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & (F.lit(True) if usable is None else usable))
@@ -208,7 +240,7 @@ def learn(
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     chosen = chosen.join(texts.where("text is not null").select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id")
     chosen = chosen.limit(training_rows).dropDuplicates(["id"])
-    examples = materialize(texts.join(F.broadcast(chosen), "id").dropDuplicates(["text"]).select("text", "toxic"))
+    examples = materialize(texts.join(F.broadcast(chosen), "id").groupBy("text").agg(F.max("toxic").alias("toxic")))
     examples = examples.withColumn("example", F.monotonically_increasing_id())
     toxic, clean = examples.where("toxic = 1"), examples.where("toxic != 1")
     n_toxic, n_clean = toxic.count(), clean.count()
@@ -239,11 +271,12 @@ def learn(
 
 
 def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with each text's score between 0 and 1 added as ``score_col``.
+    """``docs`` with each text's score between 0 and 1 as ``score_col``, which replaces a column of that name.
 
     A null or empty text scores like one without any evidence. Every row is scored by its
     text alone, so repeated rows score alike.
     """
+    docs = docs.drop(score_col)
     at = docs.columns.index(text_col)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,11 +8,24 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cellar.llm import chat, language, line_quality, mixing, token_counts, toxicity
-from cellar.llm.restore import SYMBOLS, count_trigrams, log_model, restore
+from cellar.llm.restore import (
+    DROP_COST,
+    JOIN_COST,
+    LOOK_ALIKE_COST,
+    LOOK_ALIKES,
+    REPEAT_COST,
+    SYMBOLS,
+    TABLE,
+    count_trigrams,
+    log_model,
+    restore,
+)
 
 WORD_FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -67,15 +80,29 @@ def test_quality_counts_equal_plain_python(spark):
     assert all(r.kept == (not r.base_failed) for r in found)
 
 
-def test_documents_of_little_else_than_a_notice_are_rejected(spark):
+def plain_verdicts(rows: list[tuple]) -> dict:
+    """Id -> whether enough of its text is in no common line of its host."""
+    lines = lambda text: [x.strip(" ").lower() for x in text.split("\n") if x.split()]
+    documents = {(host, tuple(lines(text))) for _, text, host in rows}
+    times = Counter((host, x) for host, of in documents for x in set(of))
+    size = lambda text: len(text.split())
+    own = lambda text, host: [x for x in lines(text) if times[host, x] < 10]
+    return {i: size(text) >= 20 and 100 * size(" ".join(own(text, host))) >= 20 * size(text) for i, text, host in rows}
+
+
+def test_documents_of_little_else_than_common_lines_are_rejected(spark):
     rng = np.random.default_rng(1)
     own = lambda n: " ".join(f"w{x}" for x in rng.integers(0, 10**6, n))
-    notice = " ".join(f"notice{i}" for i in range(30))
-    copied = own(60) + "\n" + own(60)
-    rows = [(i, f"{own(40)}\n{notice}", "h") for i in range(30)] + [(50, f"two words\n{notice} ", "h")]
-    rows += [(100 + i, f"{copied}\n{own(3)}", "h") for i in range(40)] + [(200, f"two words\n{notice}", "elsewhere")]
+    shared = [" ".join(f"menu{k}x{i}" for i in range(25)) for k in range(3)]
+    rows = [(1000 * n + i, "\n".join([f"title {i}", *shared[:n]]), f"host{n}") for n in (1, 2, 3) for i in range(40)]
+    rows += [(5000 + i, f"{own(40)}\n{shared[0]} ", "mixed") for i in range(30)]
+    rows += [(6000 + i, f"{shared[0].upper()}\n{own(i)}", "mixed") for i in range(12)]
+    rows += [(7000 + i, f"{own(60)}\n{shared[1]}", "few") for i in range(8)] + [(7100, f"two words\n{shared[1]}", "few")]
+    rows += [(8000 + i, f"{shared[2]}\nall the same", "copies") for i in range(50)]
+    want = plain_verdicts(rows)
+    assert {i // 1000 for i, kept in want.items() if not kept} == {1, 2, 3, 6}
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    assert [r.doc_id for r in line_quality.judge_documents(docs).where("not kept").collect()] == [50]
+    assert {r.doc_id: r.kept for r in line_quality.judge_documents(docs).collect()} == want
 
 
 def test_notices_are_found_where_most_pages_have_nothing_else(spark):
@@ -138,6 +165,48 @@ def test_disguises_of_every_kind_are_scored():
     assert {evidence.score(t) for t in ("the man said", "a b c d", "it rained in vain", None)} == {0.1}
 
 
+RESTORE_MODEL = log_model(np.bincount(count_trigrams("a cab is a bail and abba bit it " * 50), minlength=SYMBOLS**3))
+
+
+def all_readings(word: str) -> dict[str, float]:
+    """Every text that a disguised word may stand for -> the least cost of the disguise and the text's likelihood."""
+    said, before = {"": 0.0}, ""
+    for c in word:
+        options = [(x, LOOK_ALIKE_COST) for x in LOOK_ALIKES.get(c, "")]
+        options += [(c, 0.0)] * (c.isalpha() or c == " ") + [("", REPEAT_COST)] * (c.isalpha() and c == before)
+        options += [("", JOIN_COST if c == " " else DROP_COST)] * (not c.isalpha())
+        step: dict[str, float] = {}
+        for text, score in said.items():
+            for letter, cost in options:
+                step[text + letter] = max(step.get(text + letter, -np.inf), score + cost)
+        said, before = step, c
+    for text in said:
+        s = [0, 0, *(int(TABLE[min(ord(x), 256)]) for x in text), 0]
+        said[text] += sum(float(RESTORE_MODEL[x]) for x in zip(s, s[1:], s[2:]))
+    return said
+
+
+@given(st.text("abit1@! c", min_size=1, max_size=7))
+@settings(max_examples=300, deadline=None)
+def test_restored_words_are_the_likeliest_of_all_readings(word):
+    readings = all_readings(word)
+    assert readings[restore(word, RESTORE_MODEL)] == pytest.approx(max(readings.values()))
+
+
+@given(st.text("abit1@! c", min_size=1, max_size=9))
+@settings(max_examples=300, deadline=None)
+def test_no_lexicon_entry_is_missed_by_restoring_fewer_words(word):
+    entries = {"ab": 0.9, "cab ": 0.9, "bai": 0.9}
+    found = lambda read: {b for r in read(word) for b in (*(r[:n] for n in range(1, len(r) + 1)), r + " ") if b in entries}
+    assert found(toxicity.Readings(RESTORE_MODEL, entries)) == found(toxicity.Readings(RESTORE_MODEL))
+
+
+def test_equal_texts_with_different_labels_are_one_toxic_example(spark):
+    docs = spark.createDataFrame([(i, f"river villain w{i // 2}" if i < 40 else f"stone {i}") for i in range(80)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id < 40 and doc_id % 2 = 0) toxic")
+    assert max(toxicity.learn(docs, labels).lexicon.values()) > 0.9
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = np.random.default_rng(2)
     rows, labels = [], []
