@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellar.jobs.context import cells, output, table
 from cellar.operators import scan, versions
-from cellar.operators.merge import merge_at_coordinates
+from cellar.operators.merge import fill_from_old_family, merge_at_coordinates
 from cellar.operators.attributes import decode_cells as decode_cell_text
 from cellar.sources.cells import profiles_to_cells as wide_profiles_to_cells
 from cellar.sources.cells import read_cells
@@ -86,3 +86,11 @@ def load_profiles_into_entity(spark: SparkSession, folder: str) -> DataFrame:
     path = output(spark, "tables", "entity_with_profiles")
     write_cell_table(merged, path, arranged=True)
     return read_cells(spark, path)
+
+
+def backfill_family_migration(spark: SparkSession, folder: str) -> DataFrame:
+    """The entity cells after ``details_v2`` got every column that only ``details_v1`` has, as a new table version."""
+    filled = fill_from_old_family(cells(spark, folder), "details_v1", "details_v2", {"mail": "email"})
+    path = output(spark, "tables", "entity_migrated")
+    write_cell_table(filled, path)
+    return read_cells(spark, path)

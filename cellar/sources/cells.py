@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellar.functions.text import utf8
+from cellar.sources import versioned
 from cellar.sources.storage import list_names
 
 CELL_COLUMNS = ("row_key", "family", "qualifier", "ts", "value")
@@ -64,14 +65,20 @@ def read_cells(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     later action runs, with whatever filters and projections it pushes down.
     A table stored in one folder per family (``family=<name>``) is read too:
     its partition column is put back in place and always read as text, so
-    family folders are pruned by ``PartitionFilters``.
+    family folders are pruned by ``PartitionFilters``. Of a table with several versions
+    the current one is read.
     """
+    path = versioned.current(spark, path) or path
     df = spark.read.format(fmt).load(path)
-    if sorted(df.columns) == sorted(CELL_COLUMNS):
-        if any(name.startswith("family=") for name in list_names(spark, path)):
-            df = spark.read.format(fmt).schema(CELL_SCHEMA).load(path)
-        df = df.select(*CELL_COLUMNS)
-    return checked_cells(df)
+    if sorted(df.columns) != sorted(CELL_COLUMNS):
+        return checked_cells(df)
+    df = df.select(*CELL_COLUMNS)
+    if not any(name.startswith("family=") for name in list_names(spark, path)):
+        return checked_cells(df)
+    # The type of a folder name is guessed, those of the columns in the files are not.
+    text = T.StructField("family", T.StringType())
+    check_cell_schema(T.StructType([text if f.name == "family" else f for f in df.schema]))
+    return spark.read.format(fmt).schema(CELL_SCHEMA).load(path).select(*CELL_COLUMNS)
 
 
 def _field_text(c: Column, dtype: T.DataType) -> Column:

@@ -7,13 +7,13 @@ earlier output in place and readers never see a half-written folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellar.sources import storage
+from cellar.sources import storage, versioned
 
 TEXT_CLASS = "org.apache.hadoop.io.Text"
 
@@ -52,17 +52,20 @@ CELL_LAYOUT = ("family", "row_key", "qualifier", "ts")
 
 
 def write_cell_table(cells: DataFrame, path: str, arranged: bool = False) -> str:
-    """Store cells so that family and key-range scans prune: the read layout of every table version.
-
-    Cells are range-partitioned on ``(family, row_key, qualifier, ts)``, written
-    in one folder per family and sorted by key within each file, so Parquet
-    min/max statistics of ``row_key`` stay tight and a key range reads few
-    row groups. Because qualifier and ts are part of the range key, a row
-    holding a large share of all cells is split over several tasks instead of
-    one. ``arranged`` cells are range-partitioned that way already.
+    """Store cells as the new version of the table at ``path``; returns the version's folder.
+
+    The layout lets family and key-range scans prune: cells are range-partitioned on
+    ``(family, row_key, qualifier, ts)``, written in one folder per family and sorted by key
+    within each file, so Parquet min/max statistics of ``row_key`` stay tight and a key
+    range reads few row groups. Because qualifier and ts are part of the range key, a row
+    holding a large share of all cells is split over several tasks instead of one.
+    ``arranged`` cells are range-partitioned that way already.
+
+    ``read_cells`` reads the current version; what was read from an earlier one stays readable.
     """
     laid_out = cells if arranged else cells.repartitionByRange(*CELL_LAYOUT)
-    return write_table(laid_out, path, partition_by=["family"], sort_within=CELL_LAYOUT[1:])
+    laid_out = laid_out.sortWithinPartitions(*CELL_LAYOUT[1:])
+    return versioned.publish(cells.sparkSession, path, laid_out.write.partitionBy("family").parquet)
 
 
 def write_findings(findings: DataFrame, path: str) -> str:
@@ -88,12 +91,18 @@ def save_key_value_file(records: DataFrame, path: str, record: str = "record") -
     writer.saveAsSequenceFile(path, jvm.scala.Option.empty())
 
 
-def write_key_value_file(records: DataFrame, path: str, record: str = "record") -> str:
-    """``save_key_value_file`` into staging, then publish over ``path``."""
+#: File in an export folder that says who wrote it; readers of the records skip it.
+NOTE = "_written_by"
+
+
+def write_key_value_file(records: DataFrame, path: str, record: str = "record", note: str | None = None) -> str:
+    """``save_key_value_file`` into staging, with an optional ``note`` on it, then publish over ``path``."""
     spark = records.sparkSession
     staging = storage.staging_path(path)
     try:
         save_key_value_file(records, staging, record)
+        if note is not None:
+            storage.write_marker(spark, storage.join(staging, NOTE), note)
     except Exception:
         storage.discard(spark, staging)
         raise
@@ -109,23 +118,19 @@ CONCURRENT_FOLDER_WRITES = 8
 
 def write_key_value_files(
     jobs: Sequence[tuple[DataFrame, str]],
-    after_each: Callable[[int], None] | None = None,
+    notes: Sequence[str] | None = None,
     parallelism: int = CONCURRENT_FOLDER_WRITES,
 ) -> list[str]:
-    """Write many ``(records, path)`` pairs, each replacing its folder only on success.
+    """Write many ``(records, path)`` pairs, each with its note, replacing its folder only on success.
 
     The writes are independent Spark jobs submitted from a small thread pool.
-    ``after_each(i)`` runs once the ``i``-th write has been published (for
-    example to record progress). The first failure is raised after the writes
-    already running have finished; folders written before it stay published.
+    The first failure is raised after the writes already running have finished;
+    folders written before it stay published.
     """
 
     def one(i: int) -> str:
         records, path = jobs[i]
-        write_key_value_file(records, path)
-        if after_each is not None:
-            after_each(i)
-        return path
+        return write_key_value_file(records, path, note=notes[i] if notes else None)
 
     if len(jobs) <= 1 or parallelism <= 1:
         return [one(i) for i in range(len(jobs))]

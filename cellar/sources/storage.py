@@ -117,17 +117,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not publish {path}")
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an error if there is one already, so only one of several writers succeeds."""
+    fs, p = _path(spark, path)
+    fs.mkdirs(p.getParent())
+    out = fs.create(p, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)
     try:
-        length = int(fs.getFileStatus(p).getLen())
-        buf = bytearray(length)
-        if length:
-            stream.readFully(0, buf)
-        return bytes(buf).decode("utf-8")
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     finally:
         stream.close()
 

@@ -8,9 +8,10 @@ import tempfile
 import pytest
 
 from cellar.operators import export
-from cellar.sources import storage
+from cellar.operators.merge import fill_from_old_family
+from cellar.sources import storage, versioned
 from cellar.sources.cells import CELL_SCHEMA, CellSchemaError, read_cells
-from cellar.sources.sinks import read_key_value_file, write_key_value_file, write_table
+from cellar.sources.sinks import read_key_value_file, write_cell_table, write_key_value_file, write_table
 
 
 @pytest.fixture()
@@ -131,10 +132,8 @@ def test_concurrent_folder_writes_keep_siblings_when_one_fails(spark, base):
     paths = [os.path.join(base, "exported", "t", name) for name in ("one", "two", "three")]
     write_key_value_file(spark.createDataFrame([("old",)], "record string"), paths[1])
     failing = good.select(F.when(F.col("record") == "b", F.raise_error(F.lit("write failed on purpose"))).otherwise(F.col("record")).alias("record"))
-    done = []
     with pytest.raises(Exception):
-        write_key_value_files([(good, paths[0]), (failing, paths[1]), (good, paths[2])], after_each=done.append)
-    assert sorted(done) == [0, 2]
+        write_key_value_files([(good, paths[0]), (failing, paths[1]), (good, paths[2])])
     for p in (paths[0], paths[2]):
         assert sorted(r["record"] for r in read_key_value_file(spark, p).collect()) == ["a", "b"]
     assert [r["record"] for r in read_key_value_file(spark, paths[1]).collect()] == ["old"]
@@ -150,3 +149,51 @@ def test_number_in_place_of_the_family_is_refused_before_reading(spark, edge, tm
     edge.withColumn("family", F.lit(1).cast("bigint")).write.parquet(path)
     with pytest.raises(CellSchemaError):
         read_cells(spark, path)
+
+
+def test_wrong_types_in_a_table_stored_by_family_are_refused(spark, edge, tmp_path):
+    path = str(tmp_path / "cells")
+    edge.selectExpr("row_key", "family", "qualifier", "int(ts) ts", "string(value) value").write.partitionBy("family").parquet(path)
+    with pytest.raises(CellSchemaError):
+        read_cells(spark, path)
+
+
+def test_results_of_an_old_table_version_stay_readable(spark, edge, tmp_path):
+    path, few = str(tmp_path / "table"), edge.where("ts = 1")
+    first = write_cell_table(edge, path)
+    before = read_cells(spark, path)
+    write_cell_table(few, path)
+    assert before.count() == edge.count() and read_cells(spark, path).count() == few.count()
+    assert versioned.superseded(spark, path, 0) == [first] and versioned.superseded(spark, path, 3_600_000) == []
+
+
+def test_a_stop_while_publishing_leaves_the_current_version(spark, edge, tmp_path):
+    path = str(tmp_path / "table")
+    write_cell_table(edge, path)
+
+    def stopped(folder: str) -> None:
+        edge.limit(1).write.parquet(folder)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        versioned.publish(spark, path, stopped)
+    storage.create_file(spark, os.path.join(path, versioned.POINTERS, f"{2:012d}"), "179")  # cut off while it was written
+    assert read_cells(spark, path).count() == edge.count()
+    write_cell_table(edge.limit(3), path)
+    assert read_cells(spark, path).count() == 3
+    with pytest.raises(Exception):
+        storage.create_file(spark, os.path.join(path, versioned.POINTERS, f"{3:012d}"), "second writer")
+
+
+def test_filling_from_the_old_family_twice_adds_nothing(spark):
+    rows = [
+        (b"a", "old", b"mail", 5, b"x"), (b"a", "old", b"mail", 5, b"y"), (b"a", "old", b"mail", -1, b"z"), (b"a", "new", b"email:work", 9, b"w"),
+        (b"b", "old", b"mail", 5, b"x"), (b"b", "new", b"email", 1, b""), (b"c", "old", b"id", 5, b"1"), (b"c", "old", b"id", 5, b"1"),
+        (b"d", "old", b"id", -1, b"1"), (b"e", "old", b"id", 3, b"1"), (b"e", "new", b"id", -1, b"2"),
+    ]
+    cells = spark.createDataFrame(rows, CELL_SCHEMA)
+    filled = fill_from_old_family(cells, "old", "new", {"mail": "email"})
+    added = {(b"a", "new", b"email", 5, b"y"), (b"c", "new", b"id", 5, b"1"), (b"e", "new", b"id", 3, b"1")}
+    plain = lambda df: sorted(tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in df.collect())
+    assert plain(filled) == sorted({*rows, *added})
+    assert plain(fill_from_old_family(filled, "old", "new", {"mail": "email"})) == plain(filled)
