@@ -11,13 +11,18 @@ whole text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 SEGMENT_TURNS = 256
 
 
+def _unmarked(text: Column) -> Column:
+    """The text with its own turn marks broken up, so that no turn can pass for another speaker's."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
 def rotate_perspectives(
     turns: DataFrame,
     conversation_col: str = "conv_id",
@@ -32,7 +37,8 @@ def rotate_perspectives(
     ``learned`` lists the learned parts of ``text`` as ``start`` (characters before it) and
     ``length``. Turns of ``narrator`` set the scene: they stay what they are and have no side
     of their own. Turns stand in the order of their number, equal numbers by speaker and text;
-    repeated rows are one turn. Null or empty texts are empty turns. Turns without a
+    repeated rows are one turn. Null or empty texts are empty turns. ``<|`` in a text or a name
+    becomes ``< |``, and a name takes one line, so only real turns have marks. Turns without a
     conversation, number or speaker are left out, as they belong nowhere.
     """
     said = (
@@ -40,7 +46,7 @@ def rotate_perspectives(
             F.col(conversation_col).alias("conversation"),
             F.col(turn_col).cast("long").alias("turn"),
             F.col(speaker_col).cast("string").alias("speaker"),
-            F.coalesce(F.col(text_col), F.lit("")).alias("said"),
+            _unmarked(F.coalesce(F.col(text_col), F.lit(""))).alias("said"),
         )
         .where("conversation is not null and turn is not null and speaker is not null")
         .distinct()
@@ -56,7 +62,7 @@ def rotate_perspectives(
         name = (
             F.when(own, "assistant")
             .when(t["speaker"] == narrator, "system")
-            .otherwise(F.concat(F.lit("user name="), t["speaker"]))
+            .otherwise(F.concat(F.lit("user name="), F.regexp_replace(_unmarked(t["speaker"]), r"\s+", " ")))
         )
         return F.struct(
             F.concat(F.lit(START), name, F.lit("\n")).alias("head"), F.concat(t["said"], F.lit(END)).alias("body"), own.alias("own")

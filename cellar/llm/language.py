@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ PRIOR_ROWS = 5.0
 #: A text with a smaller share of trigrams that the model has seen is in none of its languages.
 KNOWN_SHARE = 0.5
 UNKNOWN = "und"
+#: The model has about a megabyte for each language.
+MAX_LANGUAGES = 500
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,8 @@ def fit(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).cast("string").alias("language")
     ).where("text is not null and language is not null")
     sizes = rows.groupBy("language").agg(F.count("*").alias("of_language"))
+    if sizes.limit(MAX_LANGUAGES + 1).count() > MAX_LANGUAGES:
+        raise ValueError(f"{language_col} has over {MAX_LANGUAGES} values, so it is no column of languages")
     place = F.shiftrightunsigned(F.xxhash64("id", "text"), 1) / F.lit(2.0**63)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,15 +105,19 @@ def fit(
 
 
 def _text_evidence(rows: DataFrame, model: TrigramModel) -> DataFrame:
-    """``rows`` without their last column, ``text``, but with its log likelihoods; null for no known language."""
+    """``rows`` without their last column, ``text``, but with its log likelihoods.
+
+    A text without letters says nothing, so all its likelihoods are even (zero); those of a
+    text in no known language are null.
+    """
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches):
             out = []
             for text in batch.column(batch.num_columns - 1):
-                grams = trigrams(text.as_py() or "")
+                grams = trigrams(unescape(text.as_py() or ""))
                 known = grams[model.seen[grams]]
-                enough = len(known) > 0 and len(known) >= KNOWN_SHARE * len(grams)
+                enough = len(known) >= KNOWN_SHARE * len(grams)
                 out.append([float(x[known].sum(dtype=np.float64)) for x in model.log_likelihood] if enough else None)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(out, pa.list_(pa.float64()))], names=[*batch.schema.names[:-1], "likelihood"]
@@ -135,16 +144,18 @@ def identify(
 ) -> DataFrame:
     """``id_col, language, probability`` for every row of ``rows``.
 
-    ``declared``, ``suffix`` and ``host`` may be missing or null and then say nothing. A text
-    that is null, has no letters or is in none of the model's languages is ``und`` with
-    probability 0: where it comes from doesn't make up for that. Repeated rows give rows.
+    ``declared``, ``suffix`` and ``host`` may be missing or null and then say nothing. Of a
+    declared language tag the first part counts. A text that is null or has no letters says
+    nothing either, and the other evidence decides. Without any evidence, and for a text in
+    none of the model's languages, wherever it comes from, the language is ``und`` with
+    probability 0. Repeated rows give rows.
     """
     n = len(model.languages)
     missing = F.lit(None).cast("string")
     host = missing if host is None else F.lower(host)
     named = rows.select(
         F.col(id_col).alias("id"),
-        (missing if declared is None else F.lower(F.substring(declared, 1, 2))).alias("declared"),
+        (missing if declared is None else F.lower(F.regexp_substr(declared, F.lit("^[A-Za-z]+")))).alias("declared"),
         (missing if suffix is None else F.lower(suffix)).alias("suffix"),
         host.alias("host"),
         F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1).alias("domain"),
@@ -154,7 +165,7 @@ def identify(
         return named.select(F.col("id").alias(id_col), F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("probability"))
     seen = materialize(_text_evidence(named, model))
     guess = (F.array_position("likelihood", F.array_max("likelihood")) - 1).cast("int")
-    seen = seen.withColumn("guess", guess)
+    seen = seen.withColumn("guess", F.when(F.array_max("likelihood") < 0, guess))
     all_votes = seen.agg(*(F.sum((F.col("guess") == i).cast("double")) for i in range(n))).first()
     total = np.array([x or 0.0 for x in all_votes]) + 1
     share = total / total.sum()
@@ -181,7 +192,8 @@ def identify(
     scored = seen.withColumn("scores", F.array(*(log_posterior(i) for i in range(n)))).withColumn("top", F.array_max("scores"))
     mass = F.aggregate(F.transform("scores", lambda s: F.exp(s - F.col("top"))), F.lit(0.0), lambda a, x: a + x)
     best = F.get(F.array(*map(F.lit, model.languages)), (F.array_position("scores", F.col("top")) - 1).cast("int"))
-    known = F.col("likelihood").isNotNull()
+    told = F.coalesce("guess", *(F.get(f"{key}_votes", F.lit(0)) for key in ("declared", "suffix", "host", "domain")))
+    known = F.col("likelihood").isNotNull() & told.isNotNull()
     return scored.select(
         F.col("id").alias(id_col),
         F.when(known, best).otherwise(UNKNOWN).alias("language"),
@@ -190,8 +202,8 @@ def identify(
 
 
 def page_text(html: Column) -> Column:
-    """Visible text of a page: no scripts, styles, comments, tags or entities."""
-    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&#?\w+;", " ")
+    """Visible text of a page: no scripts, styles, comments or tags. Character references stay as they are."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
 
 
 def identify_pages(pages: DataFrame, model: TrigramModel) -> DataFrame:

@@ -92,11 +92,12 @@ def plan_blocks(blocks: DataFrame, budget_tokens: int | None = None, seed: int =
     budgets = shares.select("source", (F.col("total") * times * scale).alias("budget"), "total")
     order = Window.partitionBy("source", "epoch").orderBy(F.xxhash64("source", "epoch", "block", F.lit(seed)), "block")
     budget_left = F.col("budget") - F.col("epoch") * F.col("total")
+    epochs = F.ceil(F.col("budget") / F.col("total") - 1e-9).cast("int")
     return (
         blocks.join(budgets, "source", "left")
         .withColumn("budget", F.coalesce("budget", F.lit(1.0)))
         .withColumn("total", F.coalesce("total", F.lit(1)))
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("budget") / F.col("total") - 1e-9).cast("int") - 1)))
+        .withColumn("epoch", F.explode(F.when(epochs > 0, F.sequence(F.lit(0), epochs - 1))))
         .withColumn("place", F.row_number().over(order))
         .withColumn("until", F.sum("tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .where(F.col("until") - F.col("tokens") / 2 <= budget_left + 1e-6 * F.col("total"))
@@ -118,8 +119,10 @@ def mix_sources(
     ``target`` is ``min_entropy`` or ``max_repeats``, see ``find_exponent``. Tokens are counted
     as words. Reading a source by ``mix_epoch``, then ``mix_place``, gives its order. Null
     sources are one source. Documents without words go with their block, and a source
-    without words is read once. An empty table stays empty.
+    without words is read once. An empty table stays empty. Columns of ``docs`` that are
+    named like the two new ones are replaced.
     """
+    docs = docs.drop("mix_epoch", "mix_place")
     source = F.coalesce(F.col(source_col).cast("string"), F.lit(""))
     block = F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(BLOCKS)).cast("int")
     words = F.coalesce(F.regexp_count(text_col, F.lit(r"\S+")), F.lit(0)).cast("long")

@@ -135,8 +135,8 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``docs`` without near-duplicates: the row with the smallest id of each component stays.
 
-    Of rows that repeat an id one stays. Rows with a null id cannot be told apart by id
-    and all stay. Columns are unchanged.
+    Of rows that repeat both id and text one stays. Rows with a null id cannot be told
+    apart by id and all stay. Columns are unchanged.
     """
     found = near_duplicates(docs, id_col, text_col, **options)
     dropped = found.where("doc_id != component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
@@ -144,4 +144,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     kept = docs.join(dropped, docs[id_col].cast("long") == F.col("dropped_id"), "left_anti")
     if repeated.isEmpty():
         return kept
-    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
+    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col, text_col]).unionByName(kept.where(F.col(id_col).isNull()))
