@@ -167,7 +167,20 @@ def export_in_ranges_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """What the range folders hold after the logged puts changed the table and range 8 was exported again."""
     first = export_in_ranges(spark, folder)
     changed = merge_puts(cells(spark, folder), table(spark, folder, "put_log"))
-    return first.where("range_index != 8").unionByName(export_range(spark, changed, 8))
+    before = _range_folders(spark)
+    again = export_range(spark, changed, 8)
+    after = _range_folders(spark)
+    touched = [name for name in before.keys() | after.keys() if before.get(name) != after.get(name)]
+    if len(touched) != 1:
+        raise RuntimeError(f"one range was exported again, but these folders changed: {sorted(touched)}")
+    return first.where("range_index != 8").unionByName(again)
+
+
+def _range_folders(spark: SparkSession) -> dict[str, list[str]]:
+    """Files of every range folder, with their lengths and change times."""
+    base = ranges_base(spark)
+    names = [name for name in storage.list_names(spark, base) if not name.startswith("_")]
+    return {name: storage.folder_files(spark, storage.join(base, name)) for name in names}
 
 
 def count_rows_in_ranges(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,6 +147,12 @@ def file_versions(df: DataFrame) -> list[str]:
     return out
 
 
+def folder_files(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and change time of every file in a folder, in order of name."""
+    fs, p = _path(spark, path)
+    return sorted(f"{s.getPath().getName()} {s.getLen()} {s.getModificationTime()}" for s in fs.listStatus(p))
+
+
 def staging_path(target: str) -> str:
     """A fresh hidden folder beside ``target`` to write new content into."""
     parent, _, name = target.rstrip("/").rpartition("/")

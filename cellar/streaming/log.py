@@ -15,6 +15,8 @@ store itself works: appends plus resolution on read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellar.sources import storage
@@ -24,7 +26,7 @@ def batch_path(log: str, batch_id: int) -> str:
     return storage.join(log, f"batch={batch_id}")
 
 
-def append_batch(df: DataFrame, log: str, batch_id: int) -> bool:
+def append_batch(df: DataFrame, log: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Write one micro-batch to the log; returns whether it was written now."""
     spark = df.sparkSession
     target = batch_path(log, batch_id)
@@ -32,7 +34,7 @@ def append_batch(df: DataFrame, log: str, batch_id: int) -> bool:
         return False
     staging = storage.staging_path(target)
     try:
-        df.write.parquet(staging)
+        df.write.partitionBy(*partition_by).parquet(staging)
     except Exception:
         storage.discard(spark, staging)
         raise
