@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellar.functions.keys import hashed
 from cellar.functions.keys import KEY_HASH, hashed
 from cellar.functions.text import is_valid_text
 from cellar.functions.versions import MAX_TS, MIN_TS, in_time_range, newest
@@ -117,21 +118,21 @@ def version_counts(cells: DataFrame) -> DataFrame:
 def tied_versions(cells: DataFrame, label: str | None = "table_name") -> DataFrame:
     """Cells whose greatest in-range ts carries two or more distinct values.
 
-    Two aggregates and one scan: the distinct values of each version
-    ``(cell, ts)`` (deduplicated map-side), then per cell the version with the
-    greatest ts. The second shuffle carries one row per version, not per
-    stored copy.
+    The least and the greatest value at a cell's greatest ts tell whether it is tied. They
+    are combined map-side, so the first shuffle carries two values a cell, however many
+    versions it has. All values are then collected for the tied cells alone, of which there are few.
     """
     keys = [label, *CELL_KEY] if label else list(CELL_KEY)
-    per_version = time_range_cells(cells).groupBy(*keys, "ts").agg(
-        F.sort_array(F.collect_set("value")).alias("values")
+    visible = time_range_cells(cells)
+    ends = visible.groupBy(*hashed(*keys)).agg(
+        F.max(F.struct("ts", "value")).alias("_greatest"), F.min(F.struct((-F.col("ts")).alias("ts"), "value")).alias("_least")
     )
-    top = per_version.groupBy(*keys).agg(F.max(F.struct("ts", "values")).alias("_top"))
-    return top.where(F.size("_top.values") >= 2).select(
-        *keys,
-        F.col("_top.ts").alias("ts"),
-        F.size("_top.values").cast("bigint").alias("n_values"),
-        F.col("_top.values").alias("values"),
+    tied = ends.where(F.col("_greatest.value") != F.col("_least.value")).select(*keys, F.col("_greatest.ts").alias("ts"))
+    return (
+        visible.join(tied, [*keys, "ts"], "left_semi")
+        .groupBy(*keys, "ts")
+        .agg(F.sort_array(F.collect_set("value")).alias("values"))
+        .select(*keys, "ts", F.size("values").cast("bigint").alias("n_values"), "values")
     )
 
 
