@@ -14,19 +14,32 @@ from pyspark.sql import functions as F
 
 from cellar.jobs.context import materialize
 
+#: Tasks that may share the links of one node.
+PARTS = 256
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """``links`` with ``m``, the smallest ``b`` of their ``a``; the links of a node with very many are spread over tasks."""
+    spread = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    least = (
+        spread.groupBy("a", "part")
+        .agg(F.min("b").alias("m"))
+        .groupBy("a")
+        .agg(F.min("m").alias("m"), F.collect_list("part").alias("parts"))
+        .select("a", "m", F.explode("parts").alias("part"))
+    )
+    return spread.join(least, ["a", "part"]).select("a", "b", "m")
+
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every larger neighbour of a node now links to the node's smallest neighbour or itself."""
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("m", "a").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """A node and its smaller neighbours now link to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
-    moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.select("a", F.col("m").alias("b")))
+    return _with_least(links).select(F.when(F.col("b") > F.col("m"), F.col("b")).otherwise(F.col("a")).alias("a"), F.col("m").alias("b"))
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

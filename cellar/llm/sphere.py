@@ -5,7 +5,12 @@ threshold; two vectors at a small angle share most of them. The directions form
 random product code: the space is turned at random and cut into blocks, each block has
 its own list of directions, and a filter is one choice per block. A vector's filters are
 then found by list decoding, from one short list of inner products per block, and never
-by trying every filter. Vectors that share a filter are compared exactly.
+by trying every filter.
+
+Vectors that lean towards the same direction and are linked to one of them travel as one
+group, which has the filters of all its members. Groups that share a filter are compared
+exactly, member by member, as one product of matrices. Thousands of near copies are a few
+groups, so no table ever holds a row for each of their pairs.
 """
 
 from __future__ import annotations
@@ -16,13 +21,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellar.jobs.context import materialize
+from cellar.llm.batches import parts
 from cellar.llm.components import connected_components
 
 MIN_COSINE = 0.93
+#: Most vectors in a group; more near copies make more groups.
+GROUP = 256
+#: Directions per block among which a vector's home is chosen; few, so that near copies have the same one.
+HOMES = 32
 
 
 @dataclass(frozen=True)
@@ -32,7 +43,8 @@ class Filters:
     The threshold is lower for a vector that few directions lie near, so that every vector
     has ``least`` filters. At the defaults random vectors of 64 dimensions take about 50, and
     under one in a thousand random pairs at cosine 0.93 shares none. More codes with a higher threshold
-    make the filters narrower, which suits more vectors.
+    make the filters narrower, which suits more vectors. Below 16 dimensions the directions are
+    too few to tell vectors apart well, and more pairs are missed.
     """
 
     codes: int = 256
@@ -80,42 +92,128 @@ def _matrix(column: pa.Array, dims: int) -> np.ndarray:
     return np.asarray(column.flatten(), dtype=np.float64).reshape(-1, dims)
 
 
-def near_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE, filters: Filters = Filters()) -> DataFrame:
-    """``a, b``: ids (``rep``) of different unit ``vec`` with equal ``label`` and at least ``min_cosine``."""
+def _by_dims(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of each vector length."""
+    sizes = np.asarray(pc.list_value_length(batch[column]))
+    for dims in np.unique(sizes):
+        yield int(dims), batch.take(pa.array(np.flatnonzero(sizes == dims)))
+
+
+def _group_up(unit: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
+    """Rows in groups: a first vector and those of the later ones that link to it."""
+    rest = np.arange(len(unit))
+    while len(rest):
+        near = unit[rest] @ unit[rest[0]] >= min_cosine
+        near[0] = True
+        near[np.flatnonzero(near)[GROUP:]] = False
+        yield rest[near]
+        rest = rest[~near]
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def near_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, filters: Filters = Filters()) -> DataFrame:
+    """``group, label, dims, members, copies, vecs, filters``: each unit ``vec`` in one group of linked vectors.
+
+    ``group`` is the first of ``members``, and all others link to it. Vectors are sorted by
+    the direction that they lean towards most, so that near copies stand together; a
+    direction with very many vectors is spread over tasks.
+    """
+    label = vectors.schema["label"].dataType.simpleString()
+
+    def housed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.array([len(v) for v in batch.column(1)])
-            for dims in np.unique(sizes):
-                part = batch.take(pa.array(np.flatnonzero(sizes == dims)))
-                rows, keys = list_decode(_matrix(part.column(1), dims), filters)
-                ids = part.select(["rep", "label"]).take(pa.array(rows))
+            for dims, part in _by_dims(batch, "vec"):
+                turn, (first, second) = _directions(filters, dims)
+                turned, half = _matrix(part["vec"], dims) @ turn, dims // 2
+                x = (turned[:, :half] @ first[:HOMES, : max(half, 1)].T).argmax(axis=1) if half else 0
+                home = (x * HOMES + (turned[:, half:] @ second[:HOMES].T).argmax(axis=1)) * 4096 + dims
+                yield part.append_column("home", pa.array(home, pa.int64()))
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in parts(batches, 2000):
+            for dims, part in _by_dims(batch, "vec"):
+                unit = _matrix(part["vec"], dims)
+                rows, keys = list_decode(unit, filters)
+                keys = np.split(keys[np.argsort(rows, kind="stable")], np.cumsum(np.bincount(rows, minlength=len(unit)))[:-1])
+                places = pc.rank(part["label"], tiebreaker="min").to_numpy(), part["home"].to_numpy()
+                starts = np.flatnonzero(np.any([np.diff(p) != 0 for p in places], axis=0)) + 1
+                found = [
+                    at[0] + group
+                    for at in np.split(np.arange(len(unit)), starts)
+                    for group in _group_up(unit[at], min_cosine)
+                ]
+                node, copies = part["node"].to_numpy(), part["copies"].to_numpy()
+                first = part.take(pa.array([g[0] for g in found]))
                 yield pa.RecordBatch.from_arrays(
-                    [*ids.columns, pa.array(keys * 4096 + dims)], names=["rep", "label", "filter"]
+                    [
+                        first["node"],
+                        first["label"],
+                        pa.array(np.full(len(found), dims)),
+                        pa.array([node[g] for g in found], pa.list_(pa.int64())),
+                        pa.array([copies[g] for g in found], pa.list_(pa.int64())),
+                        pa.array([unit[g].tobytes() for g in found], pa.binary()),
+                        pa.array([np.unique(np.concatenate([keys[i] for i in g])) for g in found], pa.list_(pa.int64())),
+                    ],
+                    names=["group", "label", "dims", "members", "copies", "vecs", "filters"],
                 )
 
+    homes = vectors.select("node", "copies", "label", "vec").mapInArrow(
+        housed, f"node long, copies long, label {label}, vec array<double>, home long"
+    )
+    place = ["label", "home", "node"]
+    return homes.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
+        grouped,
+        f"group long, label {label}, dims long, members array<long>, copies array<long>, vecs binary, filters array<long>",
+    )
+
+
+def near_links(groups: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``node, other, n``: links between ``near_groups``.
+
+    Where ``other`` is null, ``n`` is the number of vectors, copies counted, that ``node``
+    links to, its own copies left out. Else some member of group ``node`` links to one of
+    group ``other``.
+    """
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.array([len(v) for v in batch.column(2)])
-            for dims in np.unique(sizes):
-                part = batch.take(pa.array(np.flatnonzero(sizes == dims)))
-                cosine = np.einsum("ij,ij->i", _matrix(part.column(2), dims), _matrix(part.column(3), dims))
-                yield part.select(["a", "b"]).filter(pa.array(cosine >= min_cosine))
+        for batch in parts(batches):
+            nodes, others, counts = [], [], []
+            for row in range(batch.num_rows):
+                a, b, dims = (batch[c][row].as_py() for c in ("a", "b", "dims"))
+                x, y = (np.frombuffer(batch[c][row].as_buffer()).reshape(-1, dims) for c in ("va", "vb"))
+                near = x @ y.T >= min_cosine
+                if a == b:
+                    np.fill_diagonal(near, False)
+                if not near.any():
+                    continue
+                sides = [("ma", near @ batch["cb"][row].values.to_numpy())]
+                if a != b:
+                    sides.append(("mb", batch["ca"][row].values.to_numpy() @ near))
+                    nodes.append([a]), others.append([b]), counts.append([0])
+                for members, n in sides:
+                    nodes.append(batch[members][row].values.to_numpy()[n > 0])
+                    others.append([None] * len(nodes[-1]))
+                    counts.append(n[n > 0])
+            if nodes:
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.concatenate(nodes), pa.int64()),
+                        pa.array([o for part in others for o in part], pa.int64()),
+                        pa.array(np.concatenate(counts), pa.int64()),
+                    ],
+                    names=["node", "other", "n"],
+                )
 
-    label = vectors.schema["label"].dataType.simpleString()
-    keys = materialize(vectors.select("rep", "vec", "label").mapInArrow(keyed, f"rep long, label {label}, filter long"))
+    keys = groups.select("group", "label", "dims", F.explode("filters").alias("filter"))
     x, y = keys.alias("x"), keys.alias("y")
-    same = (F.col("x.filter") == F.col("y.filter")) & (F.col("x.label") == F.col("y.label"))
-    candidates = (
-        x.join(y, same & (F.col("x.rep") < F.col("y.rep")))
-        .select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b"))
-        .distinct()
-    )
-    left = vectors.select(F.col("rep").alias("a"), F.col("vec").alias("va"))
-    right = vectors.select(F.col("rep").alias("b"), F.col("vec").alias("vb"))
-    return (
-        candidates.join(left, "a").join(right, "b").select("a", "b", "va", "vb").mapInArrow(compared, "a long, b long")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("filter", "label", "dims")]
+    pairs = x.join(y, [*same, F.col("x.group") < F.col("y.group")]).select(
+        F.col("x.group").alias("a"), F.col("y.group").alias("b")
     )
+    within = groups.where(F.size("members") > 1).select(F.col("group").alias("a"), F.col("group").alias("b"))
+    left = groups.select(F.col("group").alias("a"), "dims", F.col("members").alias("ma"), F.col("copies").alias("ca"), F.col("vecs").alias("va"))
+    right = groups.select(F.col("group").alias("b"), F.col("members").alias("mb"), F.col("copies").alias("cb"), F.col("vecs").alias("vb"))
+    found = pairs.distinct().unionByName(within).join(left, "a").join(right, "b")
+    return found.mapInArrow(compared, "node long, other long, n long").groupBy("node", "other").agg(F.sum("n").alias("n"))
 
 
 def near_duplicates(
@@ -131,7 +229,8 @@ def near_duplicates(
     Vectors link when their labels are equal and not null, and their cosine, in double
     precision, is at least ``min_cosine``. A vector that is null, empty or zero, or holds a
     null, NaN or infinite component, links with nothing, and neither does one without an
-    id. Rows with equal vectors and labels are one class and are counted, never paired.
+    id. Rows with equal vectors and labels are one class and are counted, never paired. Rows
+    that repeat an id are vectors of their own.
     """
     v = F.col("vec")
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
@@ -144,24 +243,24 @@ def near_duplicates(
         rows.select("id", "label", F.when(F.col("usable"), F.transform(v, lambda x: x / F.col("norm"))).alias("vec"))
     )
     classes = materialize(
-        rows.where("vec is not null").groupBy("vec", "label").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
+        rows.where("vec is not null")
+        .groupBy("vec", "label")
+        .agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    pairs = materialize(near_pairs(classes, min_cosine, filters))
-    sizes = classes.select(F.col("rep").alias("other"), "copies")
-    both = pairs.select(F.col("a").alias("rep"), F.col("b").alias("other")).unionByName(
-        pairs.select(F.col("b").alias("rep"), F.col("a").alias("other"))
+    groups = materialize(near_groups(classes, min_cosine, filters))
+    links = materialize(near_links(groups, min_cosine))
+    counts = links.where("other is null").select("node", "n")
+    components = connected_components(links.where("other is not null"), "node", "other").withColumnRenamed("node", "group")
+    members = (
+        groups.select("group", F.explode("members").alias("node"))
+        .join(components, "group", "left")
+        .select("node", F.coalesce("component", "group").alias("component"))
     )
-    linked = both.join(sizes, "other").groupBy("rep").agg(F.sum("copies").alias("n_others"))
-    components = connected_components(pairs).select(F.col("node").alias("rep"), "component")
-    found = (
-        classes.join(linked, "rep", "left")
-        .join(components, "rep", "left")
-        .select(
-            "vec",
-            "label",
-            (F.coalesce("n_others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "rep").alias("component_id"),
-        )
+    found = classes.join(members, "node").join(counts, "node", "left")
+    first = found.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    found = found.join(first, "component").select(
+        "vec", "label", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     return rows.join(found, ["vec", "label"], "left").select(
         F.col("id").alias(id_col),

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from cellar.jobs.context import materialize
 from cellar.llm import simhash, sphere
 from cellar.llm.components import connected_components
 from cellar.llm.golay import BITS, fuzzy_keys
@@ -117,6 +118,46 @@ def test_embedding_groups_equal_brute_force(spark):
     assert found == {i: (sum(i in link for link in links), want[i]) for i in want}
 
 
+def unit_vectors(values: np.ndarray) -> np.ndarray:
+    return values / np.linalg.norm(values, axis=1, keepdims=True)
+
+
+def test_links_at_the_least_cosine_are_found(spark):
+    """Pairs of made-up vectors just above the limit, the hardest to find, in 64 dimensions."""
+    rng = np.random.default_rng(6)
+    x = unit_vectors(rng.standard_normal((1500, 64)))
+    side = rng.standard_normal((1500, 64))
+    side = unit_vectors(side - (side * x).sum(axis=1, keepdims=True) * x)
+    y = 0.931 * x + np.sqrt(1 - 0.931**2) * side
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([x, y]))]
+    found = sphere.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links = 1 and component_id = vec_id % 1500").count() >= 0.99 * 3000
+
+
+def test_near_copies_store_few_rows(spark):
+    """2,000 made-up near copies have two million links, but the tables stay small and the counts exact."""
+    rng = np.random.default_rng(8)
+    vectors = unit_vectors(unit_vectors(rng.standard_normal((1, 64))) + 0.025 * rng.standard_normal((2000, 64)))
+    classes = spark.createDataFrame(
+        [(i, 1, 0, v.tolist()) for i, v in enumerate(vectors)], "node long, copies long, label int, vec array<double>"
+    )
+    groups = materialize(sphere.near_groups(classes))
+    links = {(r.node, r.other): r.n for r in sphere.near_links(groups).collect()}
+    near = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(near, False)
+    assert groups.count() < 200
+    assert len(links) < 10 * len(vectors)
+    got = np.array([links.get((i, None), 0) for i in range(2000)])
+    assert abs(got - near.sum(axis=1)).sum() <= 0.001 * near.sum()
+
+
+def test_vectors_that_share_an_id_stay_apart(spark):
+    x, y = np.random.default_rng(9).standard_normal((2, 32))
+    rows = [(i, v.tolist(), 0) for i, v in [(1, x), (2, y), (2, x + 0.05 * y), (3, y + 0.05 * x)]]
+    found = sphere.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 1), (2, 1, 1), (2, 1, 2), (3, 1, 2)]
+
+
 def test_no_rows(copies, spark):
     assert simhash.near_duplicates(copies.limit(0)).count() == 0
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
