@@ -174,34 +174,39 @@ def near_links(groups: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     group ``other``.
     """
 
+    def rows(nodes: np.ndarray, others: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), others, pa.array(n, pa.int64())], names=["node", "other", "n"])
+
+    def single(pairs: pa.RecordBatch, dims: int) -> Iterator[pa.RecordBatch]:
+        """Pairs of groups of one vector each, compared all at once."""
+        x, y = (np.frombuffer(b"".join(pairs[c].to_pylist())).reshape(-1, dims) for c in ("va", "vb"))
+        near = pairs.filter(pa.array(np.einsum("ij,ij->i", x, y) >= min_cosine))
+        if near.num_rows:
+            none = pa.nulls(near.num_rows, pa.int64())
+            yield rows(near["a"], near["b"], np.zeros(near.num_rows))
+            yield rows(near["a"], none, near["cb"].flatten())
+            yield rows(near["b"], none, near["ca"].flatten())
+
+    def several(pair: dict, dims: int) -> Iterator[pa.RecordBatch]:
+        x, y = (np.frombuffer(pair[c]).reshape(-1, dims) for c in ("va", "vb"))
+        near = x @ y.T >= min_cosine
+        if pair["a"] == pair["b"]:
+            np.fill_diagonal(near, False)
+        sides = [(pair["ma"], near @ np.array(pair["cb"]))]
+        if pair["a"] != pair["b"] and near.any():
+            sides.append((pair["mb"], np.array(pair["ca"]) @ near))
+            yield rows([pair["a"]], pa.array([pair["b"]], pa.int64()), [0])
+        for members, n in sides:
+            yield rows(np.array(members)[n > 0], pa.nulls(int((n > 0).sum()), pa.int64()), n[n > 0])
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches):
-            nodes, others, counts = [], [], []
-            for row in range(batch.num_rows):
-                a, b, dims = (batch[c][row].as_py() for c in ("a", "b", "dims"))
-                x, y = (np.frombuffer(batch[c][row].as_buffer()).reshape(-1, dims) for c in ("va", "vb"))
-                near = x @ y.T >= min_cosine
-                if a == b:
-                    np.fill_diagonal(near, False)
-                if not near.any():
-                    continue
-                sides = [("ma", near @ batch["cb"][row].values.to_numpy())]
-                if a != b:
-                    sides.append(("mb", batch["ca"][row].values.to_numpy() @ near))
-                    nodes.append([a]), others.append([b]), counts.append([0])
-                for members, n in sides:
-                    nodes.append(batch[members][row].values.to_numpy()[n > 0])
-                    others.append([None] * len(nodes[-1]))
-                    counts.append(n[n > 0])
-            if nodes:
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.concatenate(nodes), pa.int64()),
-                        pa.array([o for part in others for o in part], pa.int64()),
-                        pa.array(np.concatenate(counts), pa.int64()),
-                    ],
-                    names=["node", "other", "n"],
-                )
+        for batch in batches:
+            one = pc.equal(pc.add(pc.list_value_length(batch["ma"]), pc.list_value_length(batch["mb"])), 2)
+            for dims in pc.unique(batch["dims"]).to_pylist():
+                same = pc.equal(batch["dims"], dims)
+                yield from single(batch.filter(pc.and_(same, one)), dims)
+                for part in parts([batch.filter(pc.and_(same, pc.invert(one)))], 1):
+                    yield from several(part.to_pylist()[0], dims)
 
     keys = groups.select("group", "label", "dims", F.explode("filters").alias("filter"))
     x, y = keys.alias("x"), keys.alias("y")
