@@ -7,6 +7,10 @@ its own list of directions, and a filter is one choice per block. A vector's fil
 then found by list decoding, from one short list of inner products per block, and never
 by trying every filter.
 
+Two random vectors also share a filter now and then. So the filters get narrower as the
+vectors get more, and every vector has a sketch of 128 signs, by which nearly all of those
+pairs are left out before a vector is moved.
+
 Vectors that lean towards the same direction and are linked to one of them travel as one
 group, which has the filters of all its members. Groups that share a filter are compared
 exactly, member by member, as one product of matrices. Thousands of near copies are a few
@@ -34,6 +38,8 @@ MIN_COSINE = 0.93
 GROUP = 256
 #: Directions per block among which a vector's home is chosen; few, so that near copies have the same one.
 HOMES = 32
+#: Signs in a sketch. Two vectors differ in a share of them that is their angle as a part of a half turn.
+SIGNS = 128
 
 
 @dataclass(frozen=True)
@@ -53,6 +59,15 @@ class Filters:
     seed: int = 7
 
 
+def filters_for(vectors: int) -> Filters:
+    """Narrower filters for more vectors, and more of them for each vector, so that as many links are found."""
+    if vectors <= 5_000:
+        return Filters()
+    if vectors <= 200_000:
+        return Filters(codes=512, threshold=3.7, least=32)
+    return Filters(codes=1024, threshold=4.1, least=40)
+
+
 @lru_cache(maxsize=8)
 def _directions(filters: Filters, dims: int) -> tuple[np.ndarray, np.ndarray]:
     """A random rotation and, for each of two blocks, its unit directions."""
@@ -63,6 +78,18 @@ def _directions(filters: Filters, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return turn, [c / np.linalg.norm(c, axis=1, keepdims=True) for c in codes]
 
 
+def _sketches(unit: np.ndarray, seed: int) -> np.ndarray:
+    """On which side of 128 random planes each vector lies, as the bits of two numbers."""
+    planes = np.random.default_rng([seed, 1]).standard_normal((unit.shape[1], SIGNS))
+    return np.packbits(unit @ planes > 0, axis=1).view(np.int64)
+
+
+def _most_signs(min_cosine: float) -> int:
+    """Signs in which two vectors at the least cosine differ at most, but for one pair in some 100,000."""
+    share = np.arccos(min_cosine) / np.pi
+    return int(np.ceil(SIGNS * share + 4.5 * np.sqrt(SIGNS * share * (1 - share))))
+
+
 def list_decode(unit: np.ndarray, filters: Filters) -> tuple[np.ndarray, np.ndarray]:
     """``(row, filter)`` for every filter that a unit vector exceeds."""
     n, dims = unit.shape
@@ -111,9 +138,10 @@ def _group_up(unit: np.ndarray, min_cosine: float) -> Iterator[np.ndarray]:
 
 
 def near_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, filters: Filters = Filters()) -> DataFrame:
-    """``group, label, dims, members, copies, vecs, filters``: each unit ``vec`` in one group of linked vectors.
+    """``group, label, dims, members, copies, vecs, filters, signs, more_signs, reach``: each unit ``vec`` in one group of linked vectors.
 
-    ``group`` is the first of ``members``, and all others link to it. Vectors are sorted by
+    ``group`` is the first of ``members``, and all others link to it. ``signs`` and ``more_signs`` are the sketch of the first, and
+    ``reach`` the number of signs by which the others may differ from it. Vectors are sorted by
     the direction that they lean towards most, so that near copies stand together; a
     direction with very many vectors is spread over tasks.
     """
@@ -142,7 +170,11 @@ def near_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, filters: Fil
                     for group in _group_up(unit[at], min_cosine)
                 ]
                 node, copies = part["node"].to_numpy(), part["copies"].to_numpy()
-                first = part.take(pa.array([g[0] for g in found]))
+                heads = np.array([g[0] for g in found])
+                first = part.take(pa.array(heads))
+                least = np.array([(unit[g] @ unit[g[0]]).min() if len(g) > 1 else 1.0 for g in found])
+                sketch = _sketches(unit[heads], filters.seed)
+                reach = np.ceil(1.2 * SIGNS * np.arccos(np.clip(least, -1, 1)) / np.pi)
                 yield pa.RecordBatch.from_arrays(
                     [
                         first["node"],
@@ -152,8 +184,11 @@ def near_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, filters: Fil
                         pa.array([copies[g] for g in found], pa.list_(pa.int64())),
                         pa.array([unit[g].tobytes() for g in found], pa.binary()),
                         pa.array([np.unique(np.concatenate([keys[i] for i in g])) for g in found], pa.list_(pa.int64())),
+                        pa.array(sketch[:, 0]),
+                        pa.array(sketch[:, 1]),
+                        pa.array(reach.astype(np.int32)),
                     ],
-                    names=["group", "label", "dims", "members", "copies", "vecs", "filters"],
+                    names=["group", "label", "dims", "members", "copies", "vecs", "filters", "signs", "more_signs", "reach"],
                 )
 
     homes = vectors.select("node", "copies", "label", "vec").mapInArrow(
@@ -162,10 +197,23 @@ def near_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, filters: Fil
     place = ["label", "home", "node"]
     return homes.repartitionByRange(*place).sortWithinPartitions(*place).mapInArrow(
         grouped,
-        f"group long, label {label}, dims long, members array<long>, copies array<long>, vecs binary, filters array<long>",
+        f"group long, label {label}, dims long, members array<long>, copies array<long>, vecs binary, filters array<long>, "
+        "signs long, more_signs long, reach int",
     )
 
 
+def close_groups(groups: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``a, b``: pairs of ``near_groups`` that share a filter and whose sketches allow a link between them."""
+    keys = groups.select("group", "label", "dims", "signs", "more_signs", "reach", F.explode("filters").alias("filter"))
+    x, y = keys.alias("x"), keys.alias("y")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("filter", "label", "dims")]
+    differ = sum(F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in ("signs", "more_signs"))
+    close = differ <= _most_signs(min_cosine) + F.col("x.reach") + F.col("y.reach")
+    return x.join(y, [*same, F.col("x.group") < F.col("y.group"), close]).select(
+        F.col("x.group").alias("a"), F.col("y.group").alias("b")
+    ).distinct()
+
+
 def near_links(groups: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``node, other, n``: links between ``near_groups``.
 
@@ -208,16 +256,10 @@ def near_links(groups: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
                 for part in parts([batch.filter(pc.and_(same, pc.invert(one)))], 1):
                     yield from several(part.to_pylist()[0], dims)
 
-    keys = groups.select("group", "label", "dims", F.explode("filters").alias("filter"))
-    x, y = keys.alias("x"), keys.alias("y")
-    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("filter", "label", "dims")]
-    pairs = x.join(y, [*same, F.col("x.group") < F.col("y.group")]).select(
-        F.col("x.group").alias("a"), F.col("y.group").alias("b")
-    )
     within = groups.where(F.size("members") > 1).select(F.col("group").alias("a"), F.col("group").alias("b"))
     left = groups.select(F.col("group").alias("a"), "dims", F.col("members").alias("ma"), F.col("copies").alias("ca"), F.col("vecs").alias("va"))
     right = groups.select(F.col("group").alias("b"), F.col("members").alias("mb"), F.col("copies").alias("cb"), F.col("vecs").alias("vb"))
-    found = pairs.distinct().unionByName(within).join(left, "a").join(right, "b")
+    found = close_groups(groups, min_cosine).unionByName(within).join(left, "a").join(right, "b")
     return found.mapInArrow(compared, "node long, other long, n long").groupBy("node", "other").agg(F.sum("n").alias("n"))
 
 
@@ -227,7 +269,7 @@ def near_duplicates(
     vector_col: str = "embedding",
     label_col: str = "label",
     min_cosine: float = MIN_COSINE,
-    filters: Filters = Filters(),
+    filters: Filters | None = None,
 ) -> DataFrame:
     """``id, n_links, component_id`` for every row of ``embeddings``.
 
@@ -235,7 +277,7 @@ def near_duplicates(
     precision, is at least ``min_cosine``. A vector that is null, empty or zero, or holds a
     null, NaN or infinite component, links with nothing, and neither does one without an
     id. Rows with equal vectors and labels are one class and are counted, never paired. Rows
-    that repeat an id are vectors of their own.
+    that repeat an id are vectors of their own. Without ``filters``, they are chosen by the number of vectors.
     """
     v = F.col("vec")
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda s, x: s + x * x))
@@ -244,16 +286,17 @@ def near_duplicates(
     ).withColumn("norm", norm)
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
     rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False)))
-    rows = materialize(
-        rows.select("id", "label", F.when(F.col("usable"), F.transform(v, lambda x: x / F.col("norm"))).alias("vec"))
-    )
+    # Adding zero turns -0.0 into 0.0, so that equal vectors have equal keys.
+    rows = rows.select("id", "label", F.when(F.col("usable"), F.transform(v, lambda x: x / F.col("norm") + F.lit(0.0))).alias("vec"))
+    # A class is found again by 128 bits of its vector and label, not by the vector itself.
+    key = F.when(F.col("vec").isNotNull(), F.struct(F.xxhash64("vec", "label"), F.xxhash64(F.lit(1), "vec", "label")))
     classes = materialize(
         rows.where("vec is not null")
         .groupBy("vec", "label")
         .agg(F.min("id").alias("least_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    groups = materialize(near_groups(classes, min_cosine, filters))
+    groups = materialize(near_groups(classes, min_cosine, filters or filters_for(classes.count())))
     links = materialize(near_links(groups, min_cosine))
     counts = links.where("other is null").select("node", "n")
     components = connected_components(links.where("other is not null"), "node", "other").withColumnRenamed("node", "group")
@@ -262,12 +305,12 @@ def near_duplicates(
         .join(components, "group", "left")
         .select("node", F.coalesce("component", "group").alias("component"))
     )
-    found = classes.join(members, "node").join(counts, "node", "left")
+    found = classes.select("node", "least_id", "copies", key.alias("key")).join(members, "node").join(counts, "node", "left")
     first = found.groupBy("component").agg(F.min("least_id").alias("component_id"))
     found = found.join(first, "component").select(
-        "vec", "label", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+        "key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
-    return rows.join(found, ["vec", "label"], "left").select(
+    return rows.select("id", key.alias("key")).join(found, "key", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "id").alias("component_id"),

@@ -151,6 +151,15 @@ def test_near_copies_store_few_rows(spark):
     assert abs(got - near.sum(axis=1)).sum() <= 0.001 * near.sum()
 
 
+def test_few_unrelated_vectors_are_compared(spark):
+    """Made-up random vectors share filters by chance, but hardly any of those pairs are looked at."""
+    vectors = unit_vectors(np.random.default_rng(11).standard_normal((4000, 64)))
+    classes = spark.createDataFrame(
+        [(i, 1, 0, v.tolist()) for i, v in enumerate(vectors)], "node long, copies long, label int, vec array<double>"
+    )
+    assert sphere.close_groups(materialize(sphere.near_groups(classes))).count() < 400
+
+
 def test_vectors_that_share_an_id_stay_apart(spark):
     x, y = np.random.default_rng(9).standard_normal((2, 32))
     rows = [(i, v.tolist(), 0) for i, v in [(1, x), (2, y), (2, x + 0.05 * y), (3, y + 0.05 * x)]]
