@@ -89,6 +89,31 @@ def test_merge_into_a_stored_layout_shuffles_once(edge):
     assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
 
 
+def test_merge_into_a_stored_layout_sorts_once(edge):
+    from cellar.operators.merge import merge_at_coordinates
+    from cellar.sources.sinks import CELL_LAYOUT
+
+    merged = merge_at_coordinates(edge, edge, arranged=True).sortWithinPartitions(*CELL_LAYOUT)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_arranged_merge_keeps_the_same_cells(spark):
+    from cellar.operators.merge import merge_at_coordinates
+
+    cell = lambda key, value, *rank: (key, "f", b"q", 1, value, *rank)
+    kept = [cell(b"a", b"1"), cell(b"a", b"2"), cell(b"a", b"1"), cell(b"e", None), cell(b"e", b"5"), cell(None, b"6"), cell(None, b"6")]
+    replaced = [cell(b"b", b"9"), cell(b"c", b"9"), cell(b"c", b"8"), cell(b"d", b"9")]
+    puts = [cell(b"b", b"3", 1), cell(b"b", b"2", 2), cell(b"c", b"3", 1), cell(b"c", b"4", 1), cell(b"d", None, 1), cell(b"g", b"7", 5)]
+    schema = "row_key binary, family string, qualifier binary, ts bigint, value binary"
+    stored, incoming = spark.createDataFrame(kept + replaced, schema), spark.createDataFrame(puts, schema + ", seq bigint")
+    want = {(b"a", b"1"), (b"a", b"2"), (b"b", b"2"), (b"c", b"4"), (b"d", None), (b"e", b"5"), (None, b"6"), (b"g", b"7")}
+    for arranged in (True, False):
+        got = [(r["row_key"], r["value"]) for r in merge_at_coordinates(stored, incoming, "seq", arranged).collect()]
+        got = [tuple(x if x is None else bytes(x) for x in r) for r in got]
+        assert len(got) == len(want) and set(got) == want
+
+
 def test_exports_are_written_without_python(spark, edge, tmp_path):
     from cellar.sources.sinks import read_key_value_file, save_key_value_file
 
@@ -97,3 +122,4 @@ def test_exports_are_written_without_python(spark, edge, tmp_path):
     part = next(p for p in (tmp_path / "file").iterdir() if p.name.startswith("part-"))
     assert part.read_bytes().count(b"org.apache.hadoop.io.Text") == 2
     assert read_key_value_file(spark, path).count() == edge.count()
+    assert "Python" not in read_key_value_file(spark, path)._jdf.queryExecution().toRdd().toDebugString()
