@@ -98,7 +98,14 @@ def test_merge_into_a_stored_layout_sorts_once(edge):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
-def test_arranged_merge_keeps_the_same_cells(spark):
+def test_merge_of_cells_dealt_by_row_moves_nothing_and_holds_no_sets(edge):
+    from cellar.operators.merge import merge_at_coordinates
+
+    plan = merge_at_coordinates(edge.repartition("row_key"), edge.limit(0), by_row=True)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Sort [") == 1
+
+
+def test_every_way_to_merge_keeps_the_same_cells(spark):
     from cellar.operators.merge import merge_at_coordinates
 
     cell = lambda key, value, *rank: (key, "f", b"q", 1, value, *rank)
@@ -108,8 +115,8 @@ def test_arranged_merge_keeps_the_same_cells(spark):
     schema = "row_key binary, family string, qualifier binary, ts bigint, value binary"
     stored, incoming = spark.createDataFrame(kept + replaced, schema), spark.createDataFrame(puts, schema + ", seq bigint")
     want = {(b"a", b"1"), (b"a", b"2"), (b"b", b"2"), (b"c", b"4"), (b"d", None), (b"e", b"5"), (None, b"6"), (b"g", b"7")}
-    for arranged in (True, False):
-        got = [(r["row_key"], r["value"]) for r in merge_at_coordinates(stored, incoming, "seq", arranged).collect()]
+    for how in ({}, {"arranged": True}, {"by_row": True}):
+        got = [(r["row_key"], r["value"]) for r in merge_at_coordinates(stored, incoming, "seq", **how).collect()]
         got = [tuple(x if x is None else bytes(x) for x in r) for r in got]
         assert len(got) == len(want) and set(got) == want
 
