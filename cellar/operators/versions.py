superseded_versions: move versions once and walk each cell

Symptom: The job shuffled about ten times the table that it reads, 514 MB for 2.5 million cells.
Evidence: Four shuffles each moved nearly the whole table: to count repeats, to find the latest versions, and twice to join the two.
Fix: Versions are dealt out by cell once and walked from the newest on. The few cells that hold a large share of the table are found first with freqItems, which names at most a thousand, and still go through the spread-out join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 484 -> 285 s, shuffle 5.25 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.90 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 2246 -> 898 s, shuffle 31.74 -> 6.80 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 11.27 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 479 -> 279 s, shuffle 5.25 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.90 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cellar.functions.keys import hashed
 from cellar.functions.keys import KEY_HASH, hashed
@@ -54,22 +55,51 @@ def compact(cells: DataFrame) -> DataFrame:
     return latest_cells(cells)
 
 
+# Share of all versions from which on a single cell is too much for one task.
+FREQUENT_SHARE = 0.001
+
+
 def superseded_versions(cells: DataFrame) -> DataFrame:
     """Every in-range cell row that the latest version hides.
 
     That is all older versions, tied versions with a smaller value, and
     extra copies of the latest row beyond the first. Together with
-    ``latest_cells`` it is the in-range input as a multiset.
+    ``latest_cells`` it is the in-range input as a multiset. Nulls equal nothing,
+    so a version with a null part is always listed.
+
+    Versions move once, to be walked cell by cell from the newest on. A cell with
+    millions of versions would land in one task that way, so the few cells that hold a
+    large share of the table are found first and resolved by ``_hidden_in_frequent_cells``.
+    The list of them may name other cells too, but has at most ``1 / FREQUENT_SHARE`` entries.
+    """
+    in_range = time_range_cells(cells)
+    cell = F.xxhash64(*CELL_KEY)
+    frequent = in_range.select(cell.alias(KEY_HASH)).freqItems([KEY_HASH], FREQUENT_SHARE).first()[0]
+    is_frequent = cell.isin(frequent or [])
+    return _hidden_in_small_cells(in_range.where(~is_frequent)).unionByName(
+        _hidden_in_frequent_cells(in_range.where(is_frequent))
+    )
 
-    No window over a whole cell: a cell with millions of versions would
-    land in one task. Instead exact repeats are counted per version (combined
+
+def _hidden_in_small_cells(in_range: DataFrame) -> DataFrame:
+    """All rows but the newest of each cell, found in one walk; the hash that speeds up the sort is not shuffled."""
+    dealt = in_range.repartition(*CELL_KEY).select(*hashed(*CELL_KEY), "ts", "value")
+    newest_first = Window.partitionBy(KEY_HASH, *CELL_KEY).orderBy(F.desc("ts"), F.desc("value"))
+    has_null = F.greatest(*(F.col(c).isNull() for c in (*CELL_KEY, "value")))
+    walked = dealt.withColumn("_place", F.row_number().over(newest_first))
+    return walked.where((F.col("_place") > 1) | has_null).select(*CELL_COLUMNS)
+
+
+def _hidden_in_frequent_cells(in_range: DataFrame) -> DataFrame:
+    """The same for cells of any number of versions, which are spread over tasks.
+
+    Exact repeats are counted per version (combined
     map-side), the latest version is resolved per cell, and each counted
     version looks for itself among the latest ones. The join key is the whole
     version, so those of one cell spread over tasks. Each version then comes
     out as many times as it is hidden: all copies, or all but one for the
     latest version.
     """
-    in_range = time_range_cells(cells)
     counted = in_range.groupBy(*CELL_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     counted = counted.select(*hashed(*CELL_KEY), "ts", "value", "_copies")
     latest = counted.groupBy(KEY_HASH, *CELL_KEY).agg(newest().alias("_latest"))

@@ -130,3 +130,31 @@ def test_exports_are_written_without_python(spark, edge, tmp_path):
     assert part.read_bytes().count(b"org.apache.hadoop.io.Text") == 2
     assert read_key_value_file(spark, path).count() == edge.count()
     assert "Python" not in read_key_value_file(spark, path)._jdf.queryExecution().toRdd().toDebugString()
+
+
+def test_superseded_versions_move_once(stored):
+    from cellar.operators.versions import _hidden_in_small_cells
+
+    plan = _hidden_in_small_cells(stored)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "_key_hash" not in plan[plan.index("Exchange "):]
+
+
+def test_superseded_versions_of_frequent_cells_with_nulls_and_repeats(spark):
+    from cellar.operators import versions
+
+    cell = lambda key, ts, value, qualifier=b"q": (key, "f", qualifier, ts, value)
+    often = [cell(b"often", ts, b"v") for ts in range(3000)] + [cell(b"often", 2999, b"v")] * 2
+    hidden = [cell(b"a", 1, b"1"), cell(b"a", 2, b"1"), cell(b"a", 2, b"2"), cell(b"b", 3, b"7"), cell(b"b", 2, None)]
+    listed_for_a_null = [cell(None, 1, b"1"), cell(b"c", 1, b"1", None), cell(b"d", 1, None), cell(b"d", 1, None)]
+    shown = [cell(b"a", 2, b"2"), cell(b"b", 3, b"7"), cell(b"e", 1, b"1")]
+    invisible = [cell(b"e", -1, b"1"), cell(b"e", 2**63 - 1, b"1")]
+    schema = "row_key binary, family string, qualifier binary, ts bigint, value binary"
+    order = lambda rows: sorted((tuple(x if x is None or isinstance(x, (int, str)) else bytes(x) for x in r) for r in rows), key=repr)
+    few = spark.createDataFrame(hidden + listed_for_a_null + shown + invisible, schema)
+    want = hidden + listed_for_a_null
+    for part in (versions.superseded_versions, versions._hidden_in_small_cells, versions._hidden_in_frequent_cells):
+        assert order(part(few.where("ts >= 0 and ts < 9223372036854775807")).collect()) == order(want)
+    assert order(versions.superseded_versions(few).collect()) == order(want)
+    many = few.unionByName(spark.createDataFrame(often, schema))
+    assert order(versions.superseded_versions(many).collect()) == order(want + often[:2999] + often[3000:])
+    assert versions.superseded_versions(few.limit(0)).count() == 0
