@@ -201,7 +201,7 @@ def attribute_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def joined_attribute_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each attribute's values joined with the csv and json separators."""
-    return attributes.joined_attribute_values(latest_family_cells(cells(spark, folder), ENTITY_FAMILY))
+    return attributes.joined_attribute_values(latest_family_cells(cells(spark, folder), ENTITY_FAMILY, by_attribute=True))
 
 
 def attribute_inventory(spark: SparkSession, folder: str) -> DataFrame:

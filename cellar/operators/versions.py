@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -59,6 +59,17 @@ def compact(cells: DataFrame) -> DataFrame:
 FREQUENT_SHARE = 0.001
 
 
+def in_frequent_cell(cells: DataFrame, keys: Sequence[str] = CELL_KEY) -> Column:
+    """Whether a version belongs to one of the few cells that hold a large share of ``cells``.
+
+    Reads the keys once. The list of cells may name smaller ones too, but has at most
+    ``1 / FREQUENT_SHARE`` entries.
+    """
+    cell = F.xxhash64(*keys)
+    frequent = cells.select(cell.alias(KEY_HASH)).freqItems([KEY_HASH], FREQUENT_SHARE).first()[0]
+    return cell.isin(frequent or [])
+
+
 def superseded_versions(cells: DataFrame) -> DataFrame:
     """Every in-range cell row that the latest version hides.
 
@@ -70,12 +81,9 @@ def superseded_versions(cells: DataFrame) -> DataFrame:
     Versions move once, to be walked cell by cell from the newest on. A cell with
     millions of versions would land in one task that way, so the few cells that hold a
     large share of the table are found first and resolved by ``_hidden_in_frequent_cells``.
-    The list of them may name other cells too, but has at most ``1 / FREQUENT_SHARE`` entries.
     """
     in_range = time_range_cells(cells)
-    cell = F.xxhash64(*CELL_KEY)
-    frequent = in_range.select(cell.alias(KEY_HASH)).freqItems([KEY_HASH], FREQUENT_SHARE).first()[0]
-    is_frequent = cell.isin(frequent or [])
+    is_frequent = in_frequent_cell(in_range)
     return _hidden_in_small_cells(in_range.where(~is_frequent)).unionByName(
         _hidden_in_frequent_cells(in_range.where(is_frequent))
     )

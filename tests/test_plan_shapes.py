@@ -158,3 +158,24 @@ def test_superseded_versions_of_frequent_cells_with_nulls_and_repeats(spark):
     many = few.unionByName(spark.createDataFrame(often, schema))
     assert order(versions.superseded_versions(many).collect()) == order(want + often[:2999] + often[3000:])
     assert versions.superseded_versions(few.limit(0)).count() == 0
+
+
+def test_values_of_an_attribute_are_gathered_where_versions_are_resolved(stored):
+    from cellar.operators.attributes import joined_attribute_values, latest_family_cells
+
+    latest = latest_family_cells(stored, "details_v2", by_attribute=True)
+    last_stage = joined_attribute_values(latest)._jdf.queryExecution().executedPlan().toString().split("Exchange ")[0]
+    assert "collect_list" in last_stage and "max(struct(ts" in last_stage
+
+
+def test_cells_dealt_out_by_attribute_give_the_same_values(spark, edge):
+    from cellar.operators.attributes import joined_attribute_values, latest_family_cells
+
+    cell = lambda key, qualifier, ts, value: (key, "details_v2", qualifier, ts, value)
+    odd = [cell(None, b"tag:1", 1, b"a"), cell(b"n", None, 1, b"b"), cell(b"n", b"tag", 2, None), cell(b"n", b"tag", 1, b"c")]
+    mixed = [cell(b"m", b"\xff:2", 1, b"y"), cell(b"m", b"\xfe:1", 1, b'x"'), cell(b"m", b"tag:1", 1, b"z"), cell(b"m", b"tag:1", 1, b"z")]
+    often = [cell(b"often", b"tag:3", ts, str(ts).encode()) for ts in range(3000)] + [cell(b"often", b"tag:2", 1, b"two")]
+    cells = edge.unionByName(spark.createDataFrame(odd + mixed + often, edge.schema))
+    values = lambda **how: sorted(map(repr, joined_attribute_values(latest_family_cells(cells, "details_v2", **how)).collect()))
+    assert values(by_attribute=True) == values()
+    assert any("two#2999" in row for row in values(by_attribute=True))
